@@ -348,3 +348,25 @@ JOIN museo m ON m.id_museo = mv.id_museo_sala
 JOIN sa ON sa.id_museo = mv.id_museo_sala AND sa.id_estructura_fisica = mv.id_estructura_fisica
        AND sa.id_sala = mv.id_sala
 """
+
+
+# --- artists' ages ---------------------------------------------------------------------
+
+def artist_age_at_death(artista: DataFrame) -> DataFrame:
+    """Completed years from birth to death for artists whose death follows
+    their birth."""
+    from vitrina.functions.dates import completed_years
+
+    ok = artista.where(F.col("fecha_nacimiento").isNotNull() & F.col("fecha_muerte").isNotNull()
+                       & (F.col("fecha_muerte") > F.col("fecha_nacimiento")))
+    return ok.select("id_artista", completed_years("fecha_nacimiento", "fecha_muerte").alias("edad"))
+
+
+def run_artist_age_at_death(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artist_age_at_death(read_table(spark, base_dir, "artista"))
+
+
+ARTIST_AGE_AT_DEATH_SQL = """
+SELECT id_artista, CAST(date_part('year', age(fecha_muerte, fecha_nacimiento)) AS INTEGER) AS edad
+FROM artista WHERE fecha_muerte > fecha_nacimiento
+"""
