@@ -7,6 +7,7 @@ only what they use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,3 +65,13 @@ def typed_load(df: DataFrame, spec: TableSpec, with_type_errors: bool = False) -
 def load_spec_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan a table and cast it to its declared types."""
     return typed_load(read_table(spark, base_dir, name), SPECS[name])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet folder with a fixed schema; empty if it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
