@@ -13,7 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from vitrina.session import build_session
+from vitrina.session import build_session, ensure_checkpoint_dir
 
 MUSEUM_TABLES = (
     "museo", "sala_exposicion", "coleccion_permanente", "horario",
@@ -26,8 +26,7 @@ MUSEUM_TABLES = (
 def spark() -> SparkSession:
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("vitrina-tests", master="local[*]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitrina-ckpt-"))
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="vitrina-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

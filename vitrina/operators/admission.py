@@ -6,14 +6,16 @@ sequential only among requests that can overlap, so the work is split into
 *islands*: maximal runs of a key's intervals connected by overlaps, found
 with a running maximum of the end over the intervals sorted by start. Islands
 never interact, so each is folded independently in arrival order by a
-grouped pandas function that keeps the admitted intervals sorted and checks
-a request against its one possible neighbour by bisection.
+pandas scan over partitions sorted by island, which keeps the admitted
+intervals sorted and checks a request against its one possible neighbour by
+bisection. Islands are hash-partitioned, so a busy key's islands spread over
+many tasks; only one island's admitted intervals are held at a time.
 """
 
 from __future__ import annotations
 
 import bisect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,33 +24,43 @@ from pyspark.sql import functions as F
 OUTPUT_SCHEMA = "_id long, _reason string"
 
 
-def _fold_island(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one island. Columns: _id, _order, _s, _e (day numbers), _block
-    (reason to refuse a non-overlapping request, or None), _prior (already
-    admitted, not a request)."""
-    pdf = pdf.sort_values(["_prior", "_order", "_id"], ascending=[False, True, True])
-    starts: list[int] = []
-    ends: list[int] = []
-    ids, reasons = [], []
-    for rid, s, e, block, prior in zip(pdf["_id"], pdf["_s"], pdf["_e"], pdf["_block"], pdf["_prior"]):
-        s, e = int(s), int(e)
-        if not prior:
-            i = bisect.bisect_right(starts, e) - 1
-            if i >= 0 and ends[i] >= s:
-                ids.append(rid)
-                reasons.append("overlap")
-                continue
-            if block is not None and not (isinstance(block, float) and pd.isna(block)):
-                ids.append(rid)
-                reasons.append(block)
+def _fold_sorted(n_keys: int):
+    """Fold every island of a partition sorted by (keys, island, prior first,
+    order, id). Arrow batches may cut an island; the admitted intervals are
+    carried across batches until the island changes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        starts: list[int] = []
+        ends: list[int] = []
+        for pdf in batches:
+            if pdf.empty:
                 continue
-            ids.append(rid)
-            reasons.append(None)
-        pos = bisect.bisect_right(starts, s)
-        starts.insert(pos, s)
-        ends.insert(pos, e)
-    return pd.DataFrame({"_id": pd.Series(ids, dtype="int64"),
-                         "_reason": pd.Series(reasons, dtype="object")})
+            groups = list(zip(*[pdf[f"_k{i}"] for i in range(n_keys)], pdf["_island"]))
+            ids, reasons = [], []
+            for group, rid, s, e, block, prior in zip(
+                    groups, pdf["_id"], pdf["_s"], pdf["_e"], pdf["_block"], pdf["_prior"]):
+                if group != current:
+                    current, starts, ends = group, [], []
+                s, e = int(s), int(e)
+                if not prior:
+                    i = bisect.bisect_right(starts, e) - 1
+                    if i >= 0 and ends[i] >= s:
+                        ids.append(rid)
+                        reasons.append("overlap")
+                        continue
+                    ids.append(rid)
+                    if isinstance(block, str):
+                        reasons.append(block)
+                        continue
+                    reasons.append(None)
+                pos = bisect.bisect_right(starts, s)
+                starts.insert(pos, s)
+                ends.insert(pos, e)
+            yield pd.DataFrame({"_id": pd.Series(ids, dtype="int64"),
+                                "_reason": pd.Series(reasons, dtype="object")})
+
+    return run
 
 
 def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order_col: str,
@@ -76,6 +88,11 @@ def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order
     starts_island = (reach.isNull() | (F.col("_s") > reach)).cast("int")
     islands = (reqs.withColumn("_new", starts_island)
                .withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    decided = (islands.select(*keys, "_island", "_id", "_order", "_s", "_e", "_block", "_prior")
-               .groupBy(*keys, "_island").applyInPandas(_fold_island, OUTPUT_SCHEMA))
+    key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    sorted_islands = (islands.select(*key_cols, "_island", "_id", "_order", "_s", "_e", "_block", "_prior")
+                      .repartition(*[f"_k{i}" for i in range(len(keys))], "_island")
+                      .sortWithinPartitions(*[f"_k{i}" for i in range(len(keys))], "_island",
+                                            F.col("_prior").desc(), F.col("_order").asc_nulls_first(),
+                                            "_id"))
+    decided = sorted_islands.mapInPandas(_fold_sorted(len(keys)), OUTPUT_SCHEMA)
     return decided.select(F.col("_id").alias(id_col), F.col("_reason").alias("reason"))

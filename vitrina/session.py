@@ -34,17 +34,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and default outputs
-    below it, so it must be visible to every executor.
+    below it, so it must be visible to every executor. Where the setting is
+    absent, the context's checkpoint folder (``setCheckpointDir``) is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "checkpoints and job outputs")
-    spark.sparkContext.setCheckpointDir(root)
+            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
+    """Use ``fallback`` for checkpoints only where the cluster names no folder
+    (local runs and tests)."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/vitrina/{job}/{uuid.uuid4().hex}"
