@@ -14,17 +14,18 @@ first it breaks:
                   in the parent table as supplied
 
 Clean rows are written as a snapshot per table, quarantined rows with the
-table name and reason. The first holder of each primary key is found with a
-map-side combined ``min`` over the rows as structs, not a per-key window, so
-a key repeated very often costs no single task more than its share.
+table name and reason. Each table is shuffled once, on its primary key:
+that one exchange removes exact copies and ranks the distinct rows sharing a
+key.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.session import new_run_dir
@@ -59,12 +60,13 @@ def judge_table(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Dat
     for clean rows). ``parents`` maps table names to raw parent tables."""
     spec = SPECS[name]
     cols = spec.column_names
-    rows = typed_load(raw, spec, with_type_errors=True).dropDuplicates(cols)
-    row = F.struct(*[F.col(c) for c in cols])
-    first = rows.groupBy(*spec.primary_key).agg(F.min(row).alias("_first"))
-    rows = rows.join(first, [rows[k].eqNullSafe(first[k]) for k in spec.primary_key], "left")
-    for k in spec.primary_key:
-        rows = rows.drop(first[k])
+    # One shuffle on the primary key serves the removal of exact copies (the
+    # key is part of the row), the ranking of distinct rows within each key
+    # and nothing else: no join back to a per-key aggregate.
+    rows = (typed_load(raw, spec, with_type_errors=True)
+            .repartition(*spec.primary_key).distinct())
+    by_row = Window.partitionBy(*spec.primary_key).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    rows = rows.withColumn("_rank", F.row_number().over(by_row))
     orphan_flags = []
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent not in parents:
@@ -80,7 +82,7 @@ def judge_table(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Dat
               .when(null_violation(spec), F.lit("null_value"))
               .when(width_violation(spec), F.lit("too_long"))
               .when(domain_violation(spec), F.lit("bad_value"))
-              .when(~row.eqNullSafe(F.col("_first")), F.lit("duplicate_key"))
+              .when(F.col("_rank") > 1, F.lit("duplicate_key"))
               .when(_any(orphan_flags), F.lit("orphan")))
     return rows.select(*cols, reason.alias("reason"))
 
@@ -89,23 +91,30 @@ def _all_not_null(cols) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def load_museum_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def _load_one(name: str, raw: DataFrame, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    judged = judge_table(name, raw, tables).persist(StorageLevel.DISK_ONLY)
+    try:
+        (judged.where(F.col("reason").isNull()).drop("reason")
+         .write.mode("overwrite").parquet(f"{out_dir}/clean/{name}"))
+        (judged.where(F.col("reason").isNotNull()).withColumn("tabla", F.lit(name))
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}"))
+    finally:
+        judged.unpersist()
+    return (raw.sparkSession.read.parquet(f"{out_dir}/quarantine/{name}")
+            .groupBy("tabla", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def load_museum_tables(tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
     """Judge, then write ``<out_dir>/clean/<table>`` and
     ``<out_dir>/quarantine/<table>`` for every table; returns
-    (tabla, reason, n_rows) counted from the written quarantine."""
-    spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, raw in tables.items():
-        judged = judge_table(name, raw, tables).persist(StorageLevel.DISK_ONLY)
-        try:
-            (judged.where(F.col("reason").isNull()).drop("reason")
-             .write.mode("overwrite").parquet(f"{out_dir}/clean/{name}"))
-            (judged.where(F.col("reason").isNotNull()).withColumn("tabla", F.lit(name))
-             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}"))
-        finally:
-            judged.unpersist()
-        counts.append(spark.read.parquet(f"{out_dir}/quarantine/{name}")
-                      .groupBy("tabla", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
+    (tabla, reason, n_rows) counted from the written quarantine.
+
+    Tables are independent, so up to ``parallel`` of them are submitted as
+    concurrent Spark jobs; the scheduler shares the executors among them.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(lambda item: _load_one(item[0], item[1], tables, out_dir),
+                               tables.items()))
     return reduce(DataFrame.unionByName, counts)
 
 
