@@ -13,7 +13,7 @@ def test_assign_keys_continue_after_stored(spark):
     new = spark.createDataFrame([(None, 30), (None, 10), (42, 20), (None, 20)], "id long, seq long")
     got = {r.seq: r.id for r in tables.assign_keys(new, existing, "id", [F.col("seq")]).collect()
            if r.id != 42}
-    assert got == {10: 10, 20: 11, 30: 12}
+    assert got == {10: 43, 20: 44, 30: 45}
     fresh = tables.assign_keys(new.where("id IS NULL"), None, "id", [F.col("seq")])
     assert sorted(r.id for r in fresh.collect()) == [1, 2, 3]
 
