@@ -124,12 +124,14 @@ AUDIT_DOMAINS_SQL = _domains_sql()
 def primary_key_profile(df: DataFrame, table: str) -> DataFrame:
     """(tabla, n_rows, n_keys_repeated, n_surplus, n_exact_copies) for one table.
 
-    Rows are first counted per distinct row, then per key, so the second
-    shuffle carries distinct rows only.
+    Rows are counted per distinct row, then per key, within one shuffle on
+    the key.
     """
     spec = SPECS[table]
     cols = [c for c in df.columns]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Partitioning on the key serves both groupings (the key is part of the
+    # row), so the table is shuffled once.
+    per_row = df.repartition(*spec.primary_key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*spec.primary_key).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(
