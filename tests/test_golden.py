@@ -106,3 +106,19 @@ def test_completed_years(spark):
     df = spark.createDataFrame([(dt.date(2020, 2, 29), dt.date(2021, 2, 28)),
                                 (dt.date(2020, 2, 29), dt.date(2021, 3, 1))], "a date, b date")
     assert [r.y for r in df.select(completed_years("a", "b").alias("y")).collect()] == [0, 1]
+
+
+def test_admission_islands_sliced_equals_window(spark):
+    import random
+    rnd = random.Random(3)
+    rows = []
+    for i in range(1500):
+        start = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randrange(300))
+        rows.append((1 if i % 5 else 2, i, start, start + dt.timedelta(days=rnd.randrange(1, 20))))
+    reqs = spark.createDataFrame(rows, "id_museo long, id_evento long, fecha_inicio_evento date, "
+                                 "fecha_fin_evento date")
+    args = (reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento")
+    by_window = {r.id_evento: r.reason for r in admit_intervals(*args, sliced=False).collect()}
+    by_slices = {r.id_evento: r.reason for r in admit_intervals(*args, sliced=True).collect()}
+    assert by_window == by_slices
+    assert 0 < sum(v is None for v in by_window.values()) < len(rows)

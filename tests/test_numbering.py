@@ -20,3 +20,21 @@ def test_null_group_and_single_partition(spark):
     df = spark.createDataFrame([(None, 3, 1), (None, 1, 2), (1, 5, 3)], "g long, pos long, id long")
     got = number_within_groups(df, ["g"], [F.col("pos").asc(), F.col("id").asc()], partitions=1)
     assert sorted((r.id, r.rn) for r in got.collect()) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_running_max_before_within_groups(spark):
+    from vitrina.operators.ordered import running_max_before
+
+    # Group 1 holds most rows; values arrive in a scrambled order.
+    rows = [(1 if i % 4 else 2, i, (i * 7919) % 1000) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g long, k long, v long")
+    got = running_max_before(df, "k", "v", "m", groups=["g"], partitions=7, window_max_rows=None)
+    small = running_max_before(df, "k", "v", "m", groups=["g"])
+    w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert {r.k: r.m for r in got.collect()} == {r.k: r.m for r in want.collect()}
+    assert {r.k: r.m for r in small.collect()} == {r.k: r.m for r in want.collect()}
+    for limit in (None, 10**9):
+        seeded = running_max_before(df.where("g = 2"), "k", "v", "m", initial=5000, partitions=3,
+                                    window_max_rows=limit)
+        assert {r.m for r in seeded.collect()} == {5000}
