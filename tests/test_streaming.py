@@ -119,3 +119,25 @@ def test_event_stream_in_batches(spark, sf001, tmp_path):
                                      museo, str(tmp_path / "out"))
     want = ev.event_decisions(read_table(spark, sf001, "evento").dropDuplicates(["id_evento"]), museo)
     assert sorted(spark_rows(got)) == sorted(spark_rows(want.select(*ev.DECISION_COLUMNS)))
+
+
+def test_replayed_batch_is_not_emitted_twice(spark, sf001, tmp_path):
+    """A batch whose outputs were written but whose ledger entry was not
+    (a stop between the two) is replayed with the same id: its outputs are
+    overwritten, not added to; a committed batch replayed is skipped."""
+    import shutil
+
+    ticket = read_table(spark, sf001, "ticket")
+    first = ticket.where("id_ticket <= 20000")
+    second = ticket.where("id_ticket > 20000 AND id_ticket <= 40000")
+    out = str(tmp_path / "out")
+    sink = st.TicketIssueSink(spark, out, *_lookups(spark, sf001))
+    sink(first, 0)
+    sink(second, 1)
+    # This folder was made by the sink in this test: drop batch 1's ledger entry.
+    shutil.rmtree(f"{out}/_ledger/batch_id=1")
+    sink(second, 1)
+    sink(first, 0)
+    got = sink.outcomes()
+    assert got.count() == got.select("id_ticket").distinct().count()
+    assert got.count() == ticket.where("id_ticket <= 40000").select("id_ticket").distinct().count()
