@@ -11,6 +11,7 @@ CASES = [
     (events.run_event_attendance_monthly, events.EVENT_ATTENDANCE_MONTHLY_SQL),
     (staff.run_staff_turnover_band, staff.STAFF_TURNOVER_BAND_SQL),
     (catalogue.run_artist_age_at_death, catalogue.ARTIST_AGE_AT_DEATH_SQL),
+    (events.run_events_during_closures, events.EVENTS_DURING_CLOSURES_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (m.run_artist_portfolio, m.ARTIST_PORTFOLIO_SQL),
     (m.run_artworks_without_artist, m.ARTWORKS_WITHOUT_ARTIST_SQL),
     (m.run_artists_without_artworks, m.ARTISTS_WITHOUT_ARTWORKS_SQL),
+    (m.run_artist_museum_presence, m.ARTIST_MUSEUM_PRESENCE_SQL),
 ]
 
 

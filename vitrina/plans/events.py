@@ -9,6 +9,8 @@ earlier, then ``too_long`` (name over 150 code points), then ``orphan``
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,3 +150,38 @@ SELECT id_museo, CAST(date_trunc('month', fecha_inicio_evento) AS DATE) AS mes,
        count(*) FILTER (WHERE cantidad_asistentes IS NULL) AS n_sin_dato
 FROM (SELECT DISTINCT ON (id_evento) * FROM evento ORDER BY id_evento) GROUP BY 1, 2
 """
+
+
+def events_during_closures(evento: DataFrame, closures: DataFrame, until=None,
+                           bucket_days: int = 30) -> DataFrame:
+    """Well-ordered events (end on or after start) that share at least one
+    day with a closure of any room of their museum, with the number of
+    closure rows they meet. An open closure runs to ``until`` (2025-12-31
+    by default); closures ending before they start cover nothing. The
+    overlap join runs on (museum, 30-day bucket)."""
+    limit = F.lit(until or dt.date(2025, 12, 31)).cast("date")
+    e = (distinct_events(evento, "id_museo", "fecha_inicio_evento", "fecha_fin_evento")
+         .where(F.col("fecha_fin_evento") >= F.col("fecha_inicio_evento")))
+    c = (closures.select("id_museo", F.col("fecha_ini").alias("_ci"),
+                         F.coalesce("fecha_fin", limit).alias("_cf"))
+         .where(F.col("_ci") <= F.col("_cf")))
+    pairs = overlapping_pairs(e, c, ["id_museo"], "fecha_inicio_evento", "fecha_fin_evento",
+                              "_ci", "_cf", bucket_days)
+    return (pairs.groupBy("id_evento", "id_museo", "fecha_inicio_evento", "fecha_fin_evento")
+            .agg(F.count(F.lit(1)).alias("n_cierres")))
+
+
+def run_events_during_closures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return events_during_closures(read_table(spark, base_dir, "evento"),
+                                  read_table(spark, base_dir, "hist_cierre"))
+
+
+EVENTS_DURING_CLOSURES_SQL = """
+WITH e AS (SELECT DISTINCT ON (id_evento) id_evento, id_museo, fecha_inicio_evento, fecha_fin_evento
+           FROM evento WHERE fecha_fin_evento >= fecha_inicio_evento ORDER BY id_evento),
+c AS (SELECT id_museo, fecha_ini AS ci, coalesce(fecha_fin, DATE '2025-12-31') AS cf FROM hist_cierre
+      WHERE fecha_ini <= coalesce(fecha_fin, DATE '2025-12-31'))
+SELECT e.id_evento, e.id_museo, e.fecha_inicio_evento, e.fecha_fin_evento, count(*) AS n_cierres
+FROM e JOIN c ON c.id_museo = e.id_museo AND c.ci <= e.fecha_fin_evento AND e.fecha_inicio_evento <= c.cf
+GROUP BY 1, 2, 3, 4
+"""

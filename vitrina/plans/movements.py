@@ -404,3 +404,31 @@ SELECT id_artista, nombre_artista, apellido_artista FROM artista a
 WHERE NOT EXISTS (SELECT 1 FROM art_obra c JOIN obra o ON o.id_obra = c.id_obra
                   WHERE c.id_artista = a.id_artista)
 """
+
+
+def artist_museum_presence(artista: DataFrame, art_obra: DataFrame, obra: DataFrame,
+                           hom: DataFrame, museo: DataFrame) -> DataFrame:
+    """Per artist and museum, how many of the artist's credited artworks are
+    on show there now (their current movement is in that museum); artists
+    and museums must be known. One row per pair with at least one artwork."""
+    credits = known_credits(art_obra, artista, obra)
+    cur = current_movements(hom, "id_museo_sala")
+    return (credits.join(cur, "id_obra")
+            .join(museo.select(F.col("id_museo").alias("id_museo_sala")), "id_museo_sala", "left_semi")
+            .groupBy("id_artista", F.col("id_museo_sala").alias("id_museo"))
+            .agg(F.count(F.lit(1)).alias("n_obras")))
+
+
+def run_artist_museum_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return artist_museum_presence(*[read_table(spark, base_dir, n)
+                                    for n in ("artista", "art_obra", "obra", HOM, "museo")])
+
+
+ARTIST_MUSEUM_PRESENCE_SQL = f"""
+WITH cr AS (SELECT DISTINCT id_artista, id_obra FROM art_obra
+            WHERE id_artista IN (SELECT id_artista FROM artista) AND id_obra IN (SELECT id_obra FROM obra))
+SELECT cr.id_artista, c.id_museo_sala AS id_museo, count(*) AS n_obras
+FROM cr JOIN {_CURRENT_SQL} c ON c.id_obra = cr.id_obra
+WHERE c.id_museo_sala IN (SELECT id_museo FROM museo)
+GROUP BY 1, 2
+"""
