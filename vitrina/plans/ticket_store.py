@@ -22,6 +22,7 @@ STORE_COLUMNS = ["id_ticket", "id_museo", "precio", "tipo_ticket", "fecha_hora_t
 STORE_SCHEMA = ("id_ticket long, id_museo long, precio decimal(18,2), tipo_ticket string, "
                 "fecha_hora_ticket timestamp_ntz, bucket long")
 BUCKET_WIDTH = 1_000_000
+MAX_PRUNED_BUCKETS = 10_000
 
 
 def merge_ticket_batch(batch: DataFrame, store_path: str, bucket_width: int = BUCKET_WIDTH) -> None:
@@ -29,12 +30,15 @@ def merge_ticket_batch(batch: DataFrame, store_path: str, bucket_width: int = BU
     spark = batch.sparkSession
     rows = (batch.select(*STORE_COLUMNS).dropDuplicates(["id_ticket"])
             .withColumn("bucket", F.floor(F.col("id_ticket") / bucket_width).cast("long")))
-    # One value per store partition touched: bounded by the number of store partitions.
-    buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
-    if not buckets:
+    # The store partitions the batch touches, read back only when few; a
+    # batch spread over more of them anti-joins the whole store instead.
+    touched = rows.select("bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()
+    if not touched:
         return
-    existing = (read_or_empty(spark, store_path, STORE_SCHEMA)
-                .where(F.col("bucket").isin(buckets)).select("bucket", "id_ticket"))
+    existing = read_or_empty(spark, store_path, STORE_SCHEMA)
+    if len(touched) <= MAX_PRUNED_BUCKETS:
+        existing = existing.where(F.col("bucket").isin([r.bucket for r in touched]))
+    existing = existing.select("bucket", "id_ticket")
     new = rows.join(existing, ["bucket", "id_ticket"], "left_anti")
     new.write.mode("append").partitionBy("bucket").parquet(store_path)
 
