@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,47 @@ def insert_at_position(items: DataFrame, new: DataFrame, keys: Sequence[str], po
     placed = (new.join(reqs, list(keys), "left")
               .withColumn(position, _shift(F.col(position), later)).drop("_reqs"))
     return moved_items, placed
+
+
+def shift_on_conflict(items: DataFrame, requests: DataFrame, owner: str = "id_obra",
+                      list_key: str = "id_museo_coleccion",
+                      position: str = "orden_recomendado") -> DataFrame:
+    """Make room for requests (owner, list_key, position) in ``items``.
+
+    Only when the requesting owner (artwork) already holds the requested
+    position ``p``: first the owner's run of consecutive positions starting
+    at ``p`` (in any list) moves up one, then every row of the request's list
+    at or above ``p`` moves up one, except the owner's rows still at ``p``.
+    A run moved by both steps moves twice; if another owner holds ``p``,
+    nothing moves. Requests must not share an owner or a list (apply such
+    requests in separate calls, in arrival order).
+    """
+    req = (requests.where(F.col(position).isNotNull())
+           .select(F.col(owner).alias("_owner"), F.col(list_key).alias("_list"),
+                   F.col(position).alias("_p")))
+    held = items.select(F.col(owner).alias("_owner"), F.col(position).alias("_p")).distinct()
+    conflicts = req.join(held, ["_owner", "_p"], "left_semi")
+    # The owner's distinct positions, numbered in order: consecutive
+    # positions share position - number (gaps and islands).
+    pos = (items.where(F.col(position).isNotNull())
+           .select(F.col(owner).alias("_owner"), F.col(position).alias("_q")).distinct())
+    islands = pos.withColumn("_isl", F.col("_q") - F.row_number().over(
+        Window.partitionBy("_owner").orderBy("_q")))
+    run = (conflicts.join(islands, (conflicts["_owner"] == islands["_owner"])
+                          & (conflicts["_p"] == islands["_q"]))
+           .select(conflicts["_owner"], "_p", "_isl"))
+    run_rows = (islands.join(run, ["_owner", "_isl"]).where(F.col("_q") >= F.col("_p"))
+                .select("_owner", "_q").withColumn("_in_run", F.lit(True)))
+    step1 = (items.join(run_rows, (items[owner] == run_rows["_owner"])
+                        & (items[position] == run_rows["_q"]), "left")
+             .withColumn(position, F.when(F.col("_in_run").isNotNull(), F.col(position) + 1)
+                         .otherwise(F.col(position)))
+             .drop("_owner", "_q", "_in_run"))
+    step2 = (step1.join(conflicts.withColumnRenamed("_owner", "_req_owner"),
+                        step1[list_key] == conflicts["_list"], "left")
+             .withColumn(position, F.when(
+                 F.col("_p").isNotNull() & (F.col(position) >= F.col("_p"))
+                 & ~((F.col(owner) == F.col("_req_owner")) & (F.col(position) == F.col("_p"))),
+                 F.col(position) + 1).otherwise(F.col(position)))
+             .drop("_req_owner", "_list", "_p"))
+    return step2.select(*items.columns)
