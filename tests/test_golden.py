@@ -122,3 +122,15 @@ def test_admission_islands_sliced_equals_window(spark):
     by_slices = {r.id_evento: r.reason for r in admit_intervals(*args, sliced=True).collect()}
     assert by_window == by_slices
     assert 0 < sum(v is None for v in by_window.values()) < len(rows)
+
+
+def test_rejection_messages(spark):
+    judged = spark.createDataFrame([
+        (1, 3, "adulto", dt.date(2025, 7, 6), None, "no_schedule", dt.datetime(2025, 7, 6, 10)),
+        (2, 3, None, dt.date(2025, 7, 1), None, "no_price", dt.datetime(2025, 7, 1, 10)),
+        (3, 3, "adulto", dt.date(2025, 7, 1), 10.0, None, dt.datetime(2025, 7, 1, 11)),
+    ], "id_ticket long, id_museo long, tipo_ticket string, fecha date, precio double, reason string, "
+       "fecha_hora_ticket timestamp_ntz")
+    got = {r.id_ticket: r.mensaje for r in tickets.with_rejection_messages(judged).collect()}
+    assert got == {1: "museum 3 has no opening hours on ISO weekday 7 (2025-07-06)",
+                   2: "museum 3 has no price for ticket type '' on 2025-07-01", 3: None}
