@@ -18,3 +18,24 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, table_dir, duck, job, sql):
     assert_same(job(spark, table_dir), duck, sql)
+
+
+def test_register_events_outputs(spark, data_root, tmp_path):
+    """Admitted plus rejected equals the distinct requests; admitted events
+    of one museum are pairwise disjoint."""
+    from vitrina.sources.tables import read_table
+
+    base = f"{data_root}/sf0.01"
+    out = str(tmp_path / "ev")
+    result = events.run_register_events(spark, base, out_dir=out)
+    distinct = read_table(spark, base, "evento").select("id_evento").distinct().count()
+    assert result.count() == distinct
+    store = spark.read.parquet(f"{out}/evento").collect()
+    rejects = spark.read.parquet(f"{out}/rechazos")
+    assert len(store) + rejects.count() == distinct
+    by_museum = {}
+    for r in store:
+        by_museum.setdefault(r.id_museo, []).append((r.fecha_inicio_evento, r.fecha_fin_evento))
+    for spans in by_museum.values():
+        spans.sort()
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
