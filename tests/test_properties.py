@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import spark_rows
 from vitrina.operators.admission import admit_intervals
-from vitrina.plans import events, history
+from vitrina.plans import events, history, tickets
 from vitrina.sources.tables import read_table
 from vitrina.streaming import tickets as st
 
@@ -23,7 +23,7 @@ def partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-@pytest.mark.parametrize("job", ["renumber", "runs", "late", "events"])
+@pytest.mark.parametrize("job", ["renumber", "runs", "late", "events", "issue"])
 def test_same_result_for_any_partition_count(spark, data_root, partitions, job, tmp_path):
     base = f"{data_root}/sf0.01"
     hom = read_table(spark, base, "historico_obra_movimiento")
@@ -35,6 +35,9 @@ def test_same_result_for_any_partition_count(spark, data_root, partitions, job,
         "events": lambda: events.event_decisions(
             read_table(spark, base, "evento").dropDuplicates(["id_evento"]),
             read_table(spark, base, "museo")).select("id_evento", "reason"),
+        "issue": lambda: tickets.judge_ticket_log(
+            *[read_table(spark, base, n) for n in ("ticket", "horario", "hist_cierre",
+                                                   "tipo_ticket_historico")]).drop("fecha_hora_ticket"),
     }[job]
     results = []
     for n in (1, 5, 23):
