@@ -69,7 +69,7 @@ def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
 def _writer(folder: str, max_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        out, entry, part, roll = None, {}, None, 0
+        out, entry, part, roll, link = None, {}, None, 0, (None, None)
 
         def close() -> pa.RecordBatch:
             out.close()
@@ -78,8 +78,12 @@ def _writer(folder: str, max_bytes: int):
         for batch in batches:
             columns = [batch.column(x) for x in ("part", "page_id", "url", "refers_to")]
             for i, (new_part, page_id, url, refers_to) in enumerate(zip(*(c.to_pylist() for c in columns))):
+                if refers_to is not None:  # stands before the page that it is about
+                    link = page_id, refers_to
+                    continue
                 html = batch.column("html")[i]
-                record = page_record(page_id, url, html.as_buffer().to_pybytes() if html.is_valid else b"", refers_to)
+                record = page_record(page_id, url, html.as_buffer().to_pybytes() if html.is_valid else b"",
+                                     link[1] if link[0] == page_id else None)
                 if out and (new_part != part or entry["bytes"] + len(record) > max_bytes):
                     yield close()
                     out = None
@@ -136,18 +140,20 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     links = (keys.where(size >= min_revisit_bytes).join(shared, "digest").where("key <> refers_to")
              .select(F.col("key").alias("page_id"), "refers_to"))
     total = keys.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
-    boundaries, ranges = balanced_ranges(keys, max(1, -(-total // range_bytes)))
+    boundaries, _ = balanced_ranges(keys, max(1, -(-total // range_bytes)))
     spark = pages.sparkSession
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
+    # Links travel as rows of their own, so that the payloads are shuffled only once.
+    rows = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.lit(None).cast("long").alias("refers_to"))
+            .unionByName(links, allowMissingColumns=True)
+            .withColumn("part", range_of(boundaries, "page_id", F.xxhash64("page_id"))))
     manifest = stored(
-        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-        .join(links.hint("shuffle_hash"), "page_id", "left")
-        .withColumn("part", range_of(boundaries, "page_id", F.xxhash64("page_id")))
-        .repartition(max(1, len(ranges)), "part").sortWithinPartitions("part", "page_id")
+        rows.repartitionById(len(boundaries) + 1, "part")
+        .sortWithinPartitions("part", "page_id", F.col("refers_to").asc_nulls_last())
         .mapInArrow(_writer(folder, max_file_bytes),
                     "file string, temporary string, records long, bytes long, first_id long, last_id long"), "warc")
-    files = manifest.repartition("file").mapInArrow(
+    files = manifest.repartition(max(1, manifest.count()), "file").mapInArrow(
         _commit(folder), "file string, records long, bytes long, first_id long, last_id long")
     files.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -207,7 +213,7 @@ def read_archives(manifest: DataFrame, folder: str, with_html: bool = False) ->
                 if rows:
                     yield record_batch(_RECORDS, **dict(zip(_RECORDS.names, map(list, zip(*rows)))))
 
-    return manifest.select("file").repartition("file").mapInArrow(
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, html string")
 
