@@ -108,7 +108,8 @@ def test_completed_years(spark):
     assert [r.y for r in df.select(completed_years("a", "b").alias("y")).collect()] == [0, 1]
 
 
-def test_admission_islands_sliced_equals_window(spark):
+
+def test_admission_equals_one_request_at_a_time(spark):
     import random
     rnd = random.Random(3)
     rows = []
@@ -117,11 +118,15 @@ def test_admission_islands_sliced_equals_window(spark):
         rows.append((1 if i % 5 else 2, i, start, start + dt.timedelta(days=rnd.randrange(1, 20))))
     reqs = spark.createDataFrame(rows, "id_museo long, id_evento long, fecha_inicio_evento date, "
                                  "fecha_fin_evento date")
-    args = (reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento")
-    by_window = {r.id_evento: r.reason for r in admit_intervals(*args, sliced=False).collect()}
-    by_slices = {r.id_evento: r.reason for r in admit_intervals(*args, sliced=True).collect()}
-    assert by_window == by_slices
-    assert 0 < sum(v is None for v in by_window.values()) < len(rows)
+    got = {r.id_evento: r.reason for r in admit_intervals(
+        reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento").collect()}
+    taken, want = [], {}
+    for museum, event, start, end in rows:
+        clash = any(m == museum and s <= end and start <= e for m, s, e in taken)
+        want[event] = "overlap" if clash else None
+        if not clash:
+            taken.append((museum, start, end))
+    assert got == want
 
 
 def test_rejection_messages(spark):

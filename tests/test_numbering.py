@@ -28,13 +28,19 @@ def test_running_max_before_within_groups(spark):
     # Group 1 holds most rows; values arrive in a scrambled order.
     rows = [(1 if i % 4 else 2, i, (i * 7919) % 1000) for i in range(5000)]
     df = spark.createDataFrame(rows, "g long, k long, v long")
-    got = running_max_before(df, "k", "v", "m", groups=["g"], partitions=7, window_max_rows=None)
-    small = running_max_before(df, "k", "v", "m", groups=["g"])
     w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.withColumn("m", F.max("v").over(w))
-    assert {r.k: r.m for r in got.collect()} == {r.k: r.m for r in want.collect()}
-    assert {r.k: r.m for r in small.collect()} == {r.k: r.m for r in want.collect()}
-    for limit in (None, 10**9):
-        seeded = running_max_before(df.where("g = 2"), "k", "v", "m", initial=5000, partitions=3,
-                                    window_max_rows=limit)
-        assert {r.m for r in seeded.collect()} == {5000}
+    want = {r.k: r.m for r in df.withColumn("m", F.max("v").over(w)).collect()}
+    # Joins that shuffle and partitions that stay apart must not change the result.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for partitions in (1, 16, 32):
+            got = running_max_before(df, "k", "v", "m", groups=["g"], partitions=partitions)
+            assert {r.k: r.m for r in got.collect()} == want
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    seeded = running_max_before(df.where("g = 2"), "k", "v", "m", initial=5000, partitions=3)
+    assert {r.m for r in seeded.collect()} == {5000}

@@ -16,7 +16,6 @@ DISTINCT_TICKETS = "(SELECT DISTINCT id_ticket, id_museo, precio, fecha_hora_tic
     ("dia", 3, 9, 7, "month(fecha_hora_ticket) = 3 AND day(fecha_hora_ticket) = 9 AND id_museo = 7",
      "CAST(fecha_hora_ticket AS DATE)"),
     ("año", 3, 9, None, "TRUE", "CAST(date_trunc('month', fecha_hora_ticket) AS DATE)"),
-    ("semana", None, None, None, "FALSE", "CAST(fecha_hora_ticket AS DATE)"),
 ])
 def test_revenue_by_period_modes(spark, table_dir, duck, mode, month, day, museum, where, period):
     df = revenue.run_revenue_by_period(spark, table_dir, mode, 2023, month, day, museum)
@@ -91,3 +90,10 @@ def test_renumber_open_scope_with_cap(spark, table_dir, duck, tmp_path):
     assert_same(df, duck, sql)
     snapshot = spark.read.parquet(str(tmp_path / "historico_obra_movimiento"))
     assert snapshot.count() == df.count()
+
+
+def test_unknown_revenue_mode_is_an_error(spark, table_dir):
+    from vitrina.plans.revenue import run_revenue_by_period
+
+    with pytest.raises(ValueError):
+        run_revenue_by_period(spark, table_dir, mode="semana")

@@ -141,3 +141,44 @@ def test_replayed_batch_is_not_emitted_twice(spark, sf001, tmp_path):
     got = sink.outcomes()
     assert got.count() == got.select("id_ticket").distinct().count()
     assert got.count() == ticket.where("id_ticket <= 40000").select("id_ticket").distinct().count()
+
+
+def test_log_as_folder_with_later_ids_first(spark, sf001, tmp_path):
+    """Part files whose ids don't arrive in order, with copies across files."""
+    base = tmp_path / "tables"
+    _split_log(os.path.join(sf001, "ticket.parquet"), str(base / "ticket.parquet"), "id_ticket", 2)
+    for i, name in enumerate(("part-001.parquet", "part-000.parquet")):
+        os.utime(base / "ticket.parquet" / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    for name in ("horario", "hist_cierre", "tipo_ticket_historico"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), base / f"{name}.parquet")
+    got = st.run_issue_tickets_stream(spark, str(base), str(tmp_path / "out"), max_files_per_trigger=1)
+    ticket = read_table(spark, sf001, "ticket")
+    want = tk.judge_ticket_log(ticket, *_lookups(spark, sf001))
+    cols = ["id_ticket", "id_museo", "tipo_ticket", "fecha", "precio", "reason"]
+    assert sorted(spark_rows(got.select(cols))) == sorted(spark_rows(want.select(cols)))
+
+    # Where order decides, rows that come too late are set apart, not lost.
+    out = str(tmp_path / "late")
+    st.run_late_ticket_detection(spark, str(base), out, max_files_per_trigger=1)
+    sink = st.LateTicketSink(spark, out, "id_ticket")
+    apart = sink.read_output("out_of_order", "id_ticket long").count()
+    assert apart > 0
+    assert sink.read_output("keys", "id_ticket long").count() == ticket.select("id_ticket").distinct().count()
+
+
+def test_issuing_and_admission_may_be_repeated(spark, sf001, tmp_path):
+    ticket, lookups = read_table(spark, sf001, "ticket"), _lookups(spark, sf001)
+    paths = str(tmp_path / "store"), str(tmp_path / "rejects")
+    low, high = ticket.where("id_ticket <= 9000"), ticket.where("id_ticket > 9000 AND id_ticket <= 15000")
+    first = sorted(spark_rows(tk.issue_tickets(low, *lookups, *paths)))
+    assert sorted(spark_rows(tk.issue_tickets(low, *lookups, *paths))) == first
+    assert tk.issue_tickets(high, *lookups, *paths).count() == high.select("id_ticket").distinct().count()
+    assert sorted(spark_rows(tk.issue_tickets(low, *lookups, *paths))) == first
+
+    evento, museo = read_table(spark, sf001, "evento"), read_table(spark, sf001, "museo")
+    paths = str(tmp_path / "events"), str(tmp_path / "refused")
+    whole = sorted(spark_rows(ev.event_decisions(evento.dropDuplicates(["id_evento"]), museo).select(*ev.DECISION_COLUMNS)))
+    middle = evento.agg({"id_evento": "avg"}).first()[0]
+    ev.register_events(evento.where(evento.id_evento <= middle), museo, *paths)
+    ev.register_events(evento.where(evento.id_evento > middle), museo, *paths)
+    assert sorted(spark_rows(ev.register_events(evento, museo, *paths))) == whole

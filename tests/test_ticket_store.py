@@ -26,3 +26,11 @@ def test_any_split_order_and_rerun(spark, data_root, tmp_path):
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
     assert spark.read.parquet(store).select("bucket").distinct().count() > 1
     assert got.where(F.col("id_ticket").isNull()).count() == 0
+
+
+def test_a_bucket_gains_few_files(spark, table_dir, tmp_path):
+    from vitrina.plans.ticket_store import FILES_PER_BUCKET, merge_ticket_batch
+
+    merge_ticket_batch(spark.read.parquet(f"{table_dir}/ticket.parquet").repartition(16), str(tmp_path / "s"), 5_000)
+    for bucket in (tmp_path / "s").glob("bucket=*"):
+        assert len(list(bucket.glob("*.parquet"))) <= FILES_PER_BUCKET

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.ordered import WINDOW_MAX_ROWS, largest_group, running_max_before
+from vitrina.operators.ordered import running_max_before
 
 OUTPUT_SCHEMA = "_id long, _reason string"
 
@@ -68,14 +68,13 @@ def _fold_sorted(n_keys: int):
 
 def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order_col: str,
                     start: str, end: str, block: str | None = None,
-                    admitted: DataFrame | None = None, sliced: bool | None = None) -> DataFrame:
+                    admitted: DataFrame | None = None) -> DataFrame:
     """Decide each request: ``overlap``, the request's own ``block`` reason,
     or NULL (admitted). Returns (``id_col``, ``reason``).
 
     ``requests`` hold closed date intervals with start <= end. ``admitted``
     (keys, id_col, start, end) are intervals admitted earlier, which every
-    request must respect. ``sliced`` forces (True) or forbids (False) the
-    range-sliced island search; by default the largest key decides.
+    request must respect.
     """
     day_s, day_e = F.unix_date(F.col(start)), F.unix_date(F.col(end))
     blk = F.col(block) if block else F.lit(None).cast("string")
@@ -90,25 +89,13 @@ def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order
     # The reach of the earlier intervals is a running maximum within the key,
     # and an interval opens an island when it starts after that reach.
     # Island starts grow strictly, so the island of a row is the greatest
-    # opening start up to and including it. Keys up to WINDOW_MAX_ROWS
-    # requests use one window; larger ones are scanned in range slices.
+    # opening start up to and including it.
     order = ["_s", "_e", "_id"]
-    if sliced is None:
-        sliced = largest_group(reqs, keys) > WINDOW_MAX_ROWS
-    if not sliced:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        reach = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        opens = reach.isNull() | (F.col("_s") > reach)
-        islands = (reqs.withColumn("_open", F.when(opens, F.col("_s")))
-                   .withColumn("_island", F.max("_open").over(
-                       w.rowsBetween(Window.unboundedPreceding, 0))))
-    else:
-        reached = running_max_before(reqs, order, "_e", "_reach", groups=keys, window_max_rows=None)
-        opens = F.col("_reach").isNull() | (F.col("_s") > F.col("_reach"))
-        marked = reached.withColumn("_open", F.when(opens, F.col("_s")))
-        islands = (running_max_before(marked, order, "_open", "_prev_open", groups=keys,
-                                      window_max_rows=None)
-                   .withColumn("_island", F.greatest("_open", "_prev_open")))
+    reached = running_max_before(reqs, order, "_e", "_reach", groups=keys)
+    opens = F.col("_reach").isNull() | (F.col("_s") > F.col("_reach"))
+    marked = reached.withColumn("_open", F.when(opens, F.col("_s")))
+    islands = (running_max_before(marked, order, "_open", "_prev_open", groups=keys)
+               .withColumn("_island", F.greatest("_open", "_prev_open")))
     key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     sorted_islands = (islands.select(*key_cols, "_island", "_id", "_order", "_s", "_e", "_block", "_prior")
                       .repartition(*[f"_k{i}" for i in range(len(keys))], "_island")

@@ -4,22 +4,19 @@
 no partition key Spark runs it in a single task, and with a hot partition
 key one task holds the whole hot group. Here the rows are range-partitioned
 on (groups, order) instead, so a large group is cut into consecutive slices
-over many partitions: each partition scans its slices in order, and the
+over many partitions: each slice has a window of its own, and the
 maximum of the group's earlier slices is carried in from a summary of one
 row per (group, partition).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
-_NONE = np.iinfo(np.int64).min
 
 
 def epoch_micros(ts: str):
@@ -28,103 +25,27 @@ def epoch_micros(ts: str):
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
-def _scan(value: str, out: str, n_groups: int):
-    gcols = [f"_g{i}" for i in range(n_groups)]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, running = None, _NONE
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            carry = pdf["_carry"].fillna(_NONE).to_numpy(dtype=np.int64)
-            if not gcols:
-                # One ordered sequence: a running maximum seeded from the
-                # previous batch (or the carried-in value).
-                v = pdf[value].fillna(_NONE).to_numpy(dtype=np.int64)
-                start = running if last_key == () else int(carry[0])
-                before = np.empty_like(v)
-                before[0] = start
-                if len(v) > 1:
-                    before[1:] = np.maximum(np.maximum.accumulate(v[:-1]), start)
-                last_key, running = (), int(max(before[-1], v[-1]))
-                res = pd.Series(before).where(before != _NONE)
-                yield pdf.drop(columns=["_carry", "_part"]).assign(**{out: res.astype("Int64")})
-                continue
-            v = pd.Series(pdf[value].fillna(_NONE).to_numpy(dtype=np.int64))
-            keys = pdf[gcols].astype(object).apply(tuple, axis=1)
-            seg = (keys != keys.shift()).cumsum()
-            # A group continuing from the previous batch starts from the
-            # running value, a new group from its carried-in value.
-            seed = pd.Series(carry).groupby(seg).transform("first").to_numpy()
-            if keys.iloc[0] == last_key:
-                seed[(seg == 1).to_numpy()] = running
-            prev = v.groupby(seg).cummax().groupby(seg).shift(1).fillna(_NONE).to_numpy(dtype=np.int64)
-            before = np.maximum(prev, seed)
-            last_key = keys.iloc[-1]
-            tail = seg == seg.iloc[-1]
-            running = int(max(before[tail.to_numpy()][-1], v.iloc[-1]))
-            res = pd.Series(before).where(before != _NONE)
-            yield pdf.drop(columns=["_carry", "_part", *gcols]).assign(**{out: res.astype("Int64")})
-    return run
-
-
-# Largest group (rows) that one window task may sort and scan.
-WINDOW_MAX_ROWS = 500_000
-
-
-def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
-    """Row count of the largest group, from a map-side combined count."""
-    if not groups:
-        return df.count()
-    return df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-
-
 def running_max_before(df: DataFrame, key: str | Sequence[str], value: str, out: str,
                        initial: int | None = None, partitions: int | None = None,
-                       groups: Sequence[str] = (), window_max_rows: int | None = WINDOW_MAX_ROWS
-                       ) -> DataFrame:
+                       groups: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the greatest ``value`` (a long) over the rows of the same
     ``groups`` that come before this row in ``key`` order, and ``initial``
     (a value carried from before this data); NULL when there is none. The
     order given by ``key`` (one or more columns) must be total within a
     group.
-
-    The largest group is measured first: up to ``window_max_rows`` rows a
-    plain window runs (one task per group is then bounded); above it, or
-    with ``window_max_rows=None``, the sliced scan spreads every group over
-    range partitions.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if window_max_rows is not None and largest_group(df, groups) <= window_max_rows:
-        over = Window.partitionBy(*groups) if groups else Window
-        w = over.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.greatest(F.max(value).over(w), F.lit(initial).cast("long")))
-    return _sliced_running_max(df, keys, value, out, initial, partitions, groups)
-
-
-def _sliced_running_max(df: DataFrame, keys: list[str], value: str, out: str, initial: int | None,
-                        partitions: int | None, groups: Sequence[str]) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gcols = [f"_g{i}" for i in range(len(groups))]
-    tagged = df.select("*", *[F.col(g).alias(a) for g, a in zip(groups, gcols)])
-    order = [F.col(c).asc_nulls_first() for c in [*gcols, *keys]]
-    ranged = (tagged.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id()).checkpoint())
-    # One summary row per group and partition.
-    slices = ranged.groupBy(*gcols, "_part").agg(F.max(value).alias("_pmax"))
-    over = Window.partitionBy(*gcols) if gcols else Window
-    earlier = over.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slices.select(*gcols, "_part", F.greatest(F.max("_pmax").over(earlier),
-                                                      F.lit(initial).cast("long")).alias("_carry"))
-    if not gcols:
-        carry = F.broadcast(carry)  # at most one row per partition
-    joined = ranged.join(carry, [ranged[c].eqNullSafe(carry[c]) for c in [*gcols, "_part"]])
-    for c in [*gcols, "_part"]:
-        joined = joined.drop(carry[c])
-    if gcols:
-        # The summary join shuffled the rows; restore scan order per partition.
-        joined = joined.sortWithinPartitions(*order)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return joined.mapInPandas(_scan(value, out, len(gcols)), f"{schema}, `{out}` long")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in [*groups, *keys]]
+    slices = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (slices.groupBy(*groups, "_part").agg(F.max(value).alias("_most"))
+             .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"),
+                     F.greatest(F.max("_most").over(earlier), F.lit(initial).cast("long")).alias("_carry")))
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    inside = (Window.partitionBy(*groups, "_part").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (slices.join(carry, same).withColumn(out, F.greatest(F.max(value).over(inside), F.col("_carry")))
+            .select(*df.columns, out))

@@ -20,7 +20,7 @@ from vitrina.operators.admission import admit_intervals
 from vitrina.operators.temporal import overlapping_pairs
 from vitrina.plans.common import distinct_events
 from vitrina.session import new_run_dir
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import read_or_empty, read_table
 
 NAME_WIDTH = 150
 DECISION_COLUMNS = ["id_evento", "id_museo", "fecha_inicio_evento", "fecha_fin_evento", "reason"]
@@ -47,21 +47,29 @@ def event_decisions(requests: DataFrame, museo: DataFrame,
 
 def register_events(evento: DataFrame, museo: DataFrame, store_path: str,
                     rejects_path: str) -> DataFrame:
-    """Admit the distinct ``evento`` rows in registration order into an empty
-    event store: append admitted events to ``store_path`` and write the
-    rejected requests with their reason to ``rejects_path``. Returns one
-    decision per event id, read back from what was written."""
+    """Admit the distinct ``evento`` rows in registration order: append admitted
+    events to ``store_path`` and rejected requests with their reason to
+    ``rejects_path``. Events in the store stay and new ones respect them; a
+    request that either folder holds keeps its decision, so a run may be repeated.
+    Returns one decision per event id of this run, read back from what was written."""
     requests = evento.dropDuplicates(["id_evento"])
-    decided = event_decisions(requests, museo).persist(StorageLevel.DISK_ONLY)
+    admitted = read_or_empty(evento.sparkSession, store_path,
+                             "id_evento long, id_museo long, fecha_inicio_evento date, fecha_fin_evento date")
+    known = admitted.select("id_evento").union(read_or_empty(evento.sparkSession, rejects_path, "id_evento long"))
+    again = not known.isEmpty()
+    if again:
+        requests = requests.join(known, "id_evento", "left_anti").select(requests.columns)
+    decided = event_decisions(requests, museo, admitted if again else None).persist(StorageLevel.DISK_ONLY)
     try:
         decided.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(store_path)
-        decided.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejects_path)
+        decided.where(F.col("reason").isNotNull()).write.mode("append").parquet(rejects_path)
     finally:
         decided.unpersist()
     spark = evento.sparkSession
     admitted = spark.read.parquet(store_path).withColumn("reason", F.lit(None).cast("string"))
-    return (admitted.select(*DECISION_COLUMNS)
-            .unionByName(spark.read.parquet(rejects_path).select(*DECISION_COLUMNS)))
+    decisions = (admitted.select(*DECISION_COLUMNS)
+                 .unionByName(spark.read.parquet(rejects_path).select(*DECISION_COLUMNS)))
+    return decisions.join(evento.select("id_evento"), "id_evento", "left_semi") if again else decisions
 
 
 def run_register_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

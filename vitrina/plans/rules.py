@@ -103,17 +103,22 @@ FROM m
 """
 
 
+NAME_SALTS = 16
+
+
 def check_duplicate_artwork_names(obra: DataFrame) -> DataFrame:
     """Flag an artwork whose exact name was taken by a lower artwork id.
 
     Names like 'Sin título' repeat very often, so the first holder of each
-    name is found by a map-side combined ``min`` per name and joined back
-    (adaptive execution splits a hot name's partition), not by a window that
-    would sort every copy of a popular name in one task.
+    name is found by a map-side combined ``min`` per name. It is joined back on
+    the name and a salt from the artwork id, which spreads a popular name's
+    works over ``NAME_SALTS`` tasks; names held once have nothing to join.
     """
     works = obra.select("id_obra", "nombre_obra").dropDuplicates(["id_obra"])
-    first = works.groupBy("nombre_obra").agg(F.min("id_obra").alias("_first"))
-    return (works.join(first, "nombre_obra", "left")
+    first = (works.groupBy("nombre_obra").agg(F.min("id_obra").alias("_first"), F.count("*").alias("_n"))
+             .where("_n > 1").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(NAME_SALTS - 1)))))
+    salted = works.withColumn("_salt", F.pmod("id_obra", F.lit(NAME_SALTS)).cast("int"))
+    return (salted.join(first, ["nombre_obra", "_salt"], "left")
             .select("id_obra", "nombre_obra",
                     _reason(F.col("id_obra") > F.col("_first"), "duplicate_value").alias("reason")))
 

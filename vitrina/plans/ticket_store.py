@@ -23,6 +23,7 @@ STORE_SCHEMA = ("id_ticket long, id_museo long, precio decimal(18,2), tipo_ticke
                 "fecha_hora_ticket timestamp_ntz, bucket long")
 BUCKET_WIDTH = 1_000_000
 MAX_PRUNED_BUCKETS = 10_000
+FILES_PER_BUCKET = 4
 
 
 def merge_ticket_batch(batch: DataFrame, store_path: str, bucket_width: int = BUCKET_WIDTH) -> None:
@@ -40,7 +41,9 @@ def merge_ticket_batch(batch: DataFrame, store_path: str, bucket_width: int = BU
         existing = existing.where(F.col("bucket").isin([r.bucket for r in touched]))
     existing = existing.select("bucket", "id_ticket")
     new = rows.join(existing, ["bucket", "id_ticket"], "left_anti")
-    new.write.mode("append").partitionBy("bucket").parquet(store_path)
+    # A bucket's rows go to a few tasks by id range, so that it gains few files.
+    part = F.floor(F.col("id_ticket") % bucket_width * FILES_PER_BUCKET / bucket_width)
+    new.repartition("bucket", part).write.mode("append").partitionBy("bucket").parquet(store_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrina.plans.events import DECISION_COLUMNS, event_decisions
 from vitrina.session import new_run_dir
 from vitrina.sources.tables import read_table
-from vitrina.streaming.ledger import OrderedLogSink, log_stream, run_to_end
+from vitrina.streaming.ledger import OrderedLogSink, run_to_end, table_stream
 
 ADMITTED_SCHEMA = "id_evento long, id_museo long, fecha_inicio_evento date, fecha_fin_evento date"
 DECISION_SCHEMA = ADMITTED_SCHEMA + ", reason string"
@@ -57,6 +57,5 @@ def register_events_stream(spark: SparkSession, stream: DataFrame, museo: DataFr
 def run_register_events_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "register_events_stream")
-    schema = spark.read.parquet(f"{base_dir}/evento.parquet").schema
-    stream = log_stream(spark, base_dir, "evento.parquet", schema, max_files_per_trigger)
+    stream = table_stream(spark, f"{base_dir}/evento.parquet", max_files_per_trigger)
     return register_events_stream(spark, stream, read_table(spark, base_dir, "museo"), out)
