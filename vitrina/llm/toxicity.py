@@ -26,6 +26,7 @@ DIMENSIONS = 8
 MIN_SHARE = 0.02
 PASSAGE_WORDS = 60
 LEAST_SUBWORDS = 400
+TEXTS_AT_ONCE = 32
 _SCORES = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -91,12 +92,15 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, epochs: int =
     given here may hold more of it.
     """
     documents = []
-    for at in range(0, len(texts), 256):
-        buckets, first, _ = subwords(texts[at:at + 256])
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        buckets, first, _ = subwords(texts[at:at + TEXTS_AT_ONCE])
         for a, b in zip(first[:-1], first[1:]):
-            documents.append((buckets[a:b], np.float32(1 / max(b - a, LEAST_SUBWORDS))))
+            documents.append((buckets[a:b].astype(np.int32), np.float32(1 / max(b - a, LEAST_SUBWORDS))))
     # What few documents hold says more about these documents than about toxicity.
-    common = np.bincount(np.concatenate([x for x, _ in documents] or [np.zeros(0, int)]), minlength=BUCKETS) >= max(3, MIN_SHARE * len(documents))
+    holders = np.zeros(BUCKETS, dtype=np.int64)
+    for ids, _ in documents:
+        holders[ids] += 1
+    common = holders >= max(3, MIN_SHARE * len(documents))
     documents = [(ids[common[ids]], share) for ids, share in documents]
     random = np.random.default_rng(seed)
     order = random.permutation(len(documents))
@@ -137,7 +141,8 @@ def _settle(weights: np.ndarray, texts: pa.Array, toxic: np.ndarray, toxic_share
     spread, best = float(weights[weights != 0].std()) if weights.any() else 1.0, None
     for shrink in (0, 0.5, 1, 1.5, 2, 3, 4, 6):
         less = np.sign(weights) * np.maximum(np.abs(weights) - shrink * spread, 0)
-        means = ToxicityModel(less, 0.0).strongest(texts)
+        means = np.concatenate([np.zeros(0), *(ToxicityModel(less, 0.0).strongest(texts[at:at + TEXTS_AT_ONCE])
+                                              for at in range(0, len(texts), TEXTS_AT_ONCE))])
         unit = max(np.abs(means).max(initial=0), 1e-9)
         x = np.stack([means / unit, np.ones(len(means))], axis=1)
         line, ridge = np.zeros(2), np.diag([1e-6, 1e-9])
