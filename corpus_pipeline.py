@@ -14,8 +14,8 @@ from vitrina.llm.tables import read_table, stored
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a passage that the toxicity model rejects."""
-    labelled = toxicity.learning_rows(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, toxicity.fit(labelled))
+    labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def test_toxicity_is_learned(spark, empty):
             words[rnd.randrange(len(words))] = "blorgface" + ("s" if i >= 300 else "")
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.where("doc_id < 300"))
+    model = toxicity.fit(table, table.where("doc_id < 300"))
     got = {r.doc_id: r.score for r in toxicity.score_documents(table.where("doc_id >= 300"), model).collect()}
     assert sum((s >= 0.5) == (i % 4 == 0) for i, s in got.items()) >= 95
     assert toxicity.drop_toxic(empty, model).count() == 0

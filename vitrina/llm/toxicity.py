@@ -159,17 +159,20 @@ def _settle(weights: np.ndarray, texts: pa.Array, toxic: np.ndarray, toxic_share
     return ToxicityModel(best[1].astype(np.float32), float(best[2]))
 
 
-def fit(labelled: DataFrame, max_per_class: int = 1_500) -> ToxicityModel:
-    """Train on at most ``max_per_class`` texts of each class of ``labelled`` (doc_id, text, toxic).
+def fit(documents: DataFrame, labels: DataFrame, max_per_class: int = 1_500) -> ToxicityModel:
+    """Train on at most ``max_per_class`` texts of each class of ``labels`` (doc_id, toxic).
 
-    The choice follows a hash of doc_id. Rows without a label are passed over. If
-    a class has no row at all, every text gets the other class's score.
+    The choice follows a hash of doc_id and is made before the texts are looked up,
+    so that it is small enough to broadcast and no text is shuffled. Rows without
+    a label are passed over. If a class has no row at all, every text gets the
+    other class's score.
     """
-    labelled = labelled.where("toxic IN (0, 1)")
-    shares = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    picked = [labelled.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
+    labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    shares = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    picked = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
               for c in (0, 1)]
-    sample = picked[0].union(picked[1]).select("text", "toxic").toArrow()
+    sample = (documents.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+              .select("text", "toxic").toArrow())
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(),
                  shares.get(1, 0) / max(sum(shares.values()), 1))
 
@@ -195,18 +198,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.mapInArrow(keep, documents.schema)
 
 
-def learning_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts, without the fifth that is held out to measure accuracy."""
-    return (documents.select("doc_id", "text").where(~held_out())
-            .join(labels.select("doc_id", "toxic"), "doc_id"))
-
-
 def held_out() -> Column:
+    """Whether a doc_id is of the fifth whose labels are kept back to measure accuracy."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def run_score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; held_out tells rows whose labels were not learned from."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return score_documents(documents, fit(learning_rows(documents, labels))).select(
+    return score_documents(documents, fit(documents, labels.where(~held_out()))).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
