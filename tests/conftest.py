@@ -19,6 +19,7 @@ MUSEUM_TABLES = (
     "museo", "sala_exposicion", "coleccion_permanente", "horario",
     "tipo_ticket_historico", "hist_cierre", "ticket", "obra", "artista",
     "art_obra", "historico_obra_movimiento", "evento", "orders", "customer",
+    "estructura", "historico_empleado", "solicitud_empleado", "mantenimiento",
 )
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from vitrina.plans import catalogue, events, staff
+from vitrina.plans import catalogue, events, maintenance, staff
 
 CASES = [
     (events.run_register_events, events.REGISTER_EVENTS_SQL),
@@ -12,6 +12,11 @@ CASES = [
     (staff.run_staff_turnover_band, staff.STAFF_TURNOVER_BAND_SQL),
     (catalogue.run_artist_age_at_death, catalogue.ARTIST_AGE_AT_DEATH_SQL),
     (events.run_events_during_closures, events.EVENTS_DURING_CLOSURES_SQL),
+    (events.run_event_overlap_counts, events.EVENT_OVERLAP_COUNTS_SQL),
+    (catalogue.run_collection_itinerary, catalogue.COLLECTION_ITINERARY_SQL),
+    (staff.run_staff_by_org_unit, staff.STAFF_BY_ORG_UNIT_SQL),
+    (maintenance.run_register_maintenance, maintenance.REGISTER_MAINTENANCE_SQL),
+    (maintenance.run_overdue_maintenance, maintenance.OVERDUE_MAINTENANCE_SQL),
 ]
 
 

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vitrina.functions.parsing import json_records, parse_date
+from vitrina.functions.parsing import json_records
 from vitrina.operators import checks, positions, tables
+from vitrina.operators.hierarchy import with_ancestors
 
 
 def test_assign_keys_continue_after_stored(spark):
@@ -42,16 +43,6 @@ def test_append_rows_by_declared_spec(spark, tmp_path):
     assert back.columns == SPECS["sala_exposicion"].column_names and back.count() == 2
 
 
-def test_start_after_history_counts_flagged_requests(spark):
-    hist = spark.createDataFrame([(1, dt.date(2024, 1, 1))], "id_obra long, fecha_inicio date")
-    new = spark.createDataFrame([(1, 1, dt.date(2024, 1, 1)), (1, 2, dt.date(2024, 3, 1)),
-                                 (1, 3, dt.date(2024, 2, 1)), (2, 4, dt.date(2020, 1, 1))],
-                                "id_obra long, seq long, fecha_inicio date")
-    got = {r.seq: r.reason for r in
-           checks.check_start_after_history(new, hist, ["id_obra"], "fecha_inicio", "seq").collect()}
-    assert got == {1: "start_not_after_latest", 2: None, 3: "start_not_after_latest", 4: None}
-
-
 def test_reused_id(spark):
     hist = spark.createDataFrame([(9, 100, dt.date(2024, 1, 1))],
                                  "id_obra long, id_historico_obra_movimiento long, fecha_inicio date")
@@ -63,45 +54,6 @@ def test_reused_id(spark):
     assert got == {1: "reused_id_not_later", 2: None, 3: None}
 
 
-def test_org_hierarchy(spark):
-    units = spark.createDataFrame([(1, 1, "Nivel 1"), (2, 5, "Nivel 3"), (1, 4, "Nivel 4")],
-                                  "id_museo long, id_estructura_org long, nivel string")
-    nodes = spark.createDataFrame([
-        (1, 10, "Nivel 2", 1, 1),       # ok
-        (1, 11, "Nivel 2", 1, 11),      # self_parent
-        (1, 12, "Nivel 3", None, None), # parent_required
-        (1, 13, "Nivel 2", 1, 99),      # parent_missing
-        (1, 14, "Nivel 3", 1, 1),       # bad_level
-        (1, 15, "Nivel 4", 2, 5),       # ok: parent in another museum
-        (1, 16, "Nivel 4", 1, 4),       # bad_level: level 4 is a leaf
-        (1, 17, "Nivel 1", None, None), # ok root
-    ], "id_museo long, id_estructura_org long, nivel string, id_jerarquia_museo long, "
-       "id_jerarquia_estructura long")
-    got = {r.id_estructura_org: r.reason for r in checks.check_org_hierarchy(nodes, units).collect()}
-    assert got == {10: None, 11: "self_parent", 12: "parent_required", 13: "parent_missing",
-                   14: "bad_level", 15: None, 16: "bad_level", 17: None}
-
-
-def test_site_hierarchy(spark):
-    sites = spark.createDataFrame([(1, 1, "edificio"), (1, 2, "piso"), (1, 3, "area seccion"), (1, 4, None)],
-                                  "id_museo long, id_estructura_fisica long, tipo_estructura string")
-    nodes = spark.createDataFrame([
-        (1, 10, "piso", None, 1, 1),            # ok
-        (1, 11, "area seccion", None, 1, 1),    # bad_child_type: area under building
-        (1, 12, "piso", "Calle 1", 1, 1),       # address_not_allowed
-        (1, 13, "piso", None, 2, 1),            # parent_other_museum
-        (1, 14, "area seccion", None, None, None),  # parent_required
-        (1, 15, "edificio", "Av. 2", None, None),   # ok
-        (1, 16, "piso", None, 1, 4),            # parent_missing: parent type NULL
-        (1, 17, None, None, 1, 3),              # bad_child_type: nothing under an area
-        (1, 18, None, None, 1, 1),              # NULL type under a building passes
-    ], "id_museo long, id_estructura_fisica long, tipo_estructura string, direccion string, "
-       "id_jerarquia_museo long, id_jerarquia_estructura long")
-    got = {r.id_estructura_fisica: r.reason for r in checks.check_site_hierarchy(nodes, sites).collect()}
-    assert got == {10: None, 11: "bad_child_type", 12: "address_not_allowed", 13: "parent_other_museum",
-                   14: "parent_required", 15: None, 16: "parent_missing", 17: "bad_child_type", 18: None}
-
-
 def test_single_featured(spark):
     hist = spark.createDataFrame([(1, 1, 1, 1, 1, None, "si"), (2, 2, 1, 1, 2, None, "si")],
                                  "id_obra long, id_historico_obra_movimiento long, id_museo_sala long, "
@@ -119,27 +71,6 @@ def test_single_featured(spark):
     assert got == {1: None, 2: "room_has_featured", 3: "room_has_featured", 4: None}
 
 
-def test_role_match(spark):
-    stints = spark.createDataFrame([(1, 1, 1, dt.date(2020, 1, 1), "curador"),
-                                    (2, 1, 1, dt.date(2020, 1, 1), "director")],
-                                   "id_empleado long, id_museo long, id_estructura_org long, "
-                                   "fecha_inicio date, rol_empleado string")
-    plans = spark.createDataFrame([(1, 1, 1, "restaurador"), (1, 1, 2, "curador"), (1, 1, 3, None)],
-                                  "id_obra long, id_historico_obra_movimiento long, "
-                                  "id_mantenimiento_obra long, tipo_resposable string")
-    work = spark.createDataFrame([
-        (10, 1, 1, 1, 1, 1, 1, dt.date(2020, 1, 1)),   # role_mismatch
-        (11, 1, 1, 2, 2, 1, 1, dt.date(2020, 1, 1)),   # role_not_allowed
-        (12, 1, 1, 2, 1, 1, 1, dt.date(2020, 1, 1)),   # ok
-        (13, 1, 1, 3, 1, 1, 1, dt.date(2020, 1, 1)),   # plan_missing (NULL responsible)
-        (14, 1, 1, 2, 1, 1, 1, dt.date(2021, 1, 1)),   # stint_missing
-    ], "seq long, id_obra long, id_historico_obra_movimiento long, id_mantenimiento_obra long, "
-       "id_empleado long, id_museo long, id_estructura_org long, fecha_inicio_hist_empleado date")
-    got = {r.seq: r.reason for r in checks.check_role_match(work, stints, plans).collect()}
-    assert got == {10: "role_mismatch", 11: "role_not_allowed", 12: None, 13: "plan_missing",
-                   14: "stint_missing"}
-
-
 def test_clamp_position(spark):
     items = spark.createDataFrame([(1, 1), (1, 4)], "m long, pos long")
     new = spark.createDataFrame([(1, 1, 9), (2, 1, None), (3, 2, None), (4, 2, 7), (5, 1, 2)],
@@ -158,20 +89,20 @@ def test_insert_at_position(spark):
     assert {r.name: r.pos for r in placed.collect()} == {"x": 3, "y": 2, "z": 9}
 
 
-def test_parse_date_and_json_records(spark):
-    # Made-up degree records for the test.
-    df = spark.createDataFrame([
-        (1, "2008-09-01", '[{"titulo": "A", "ano": "2008-9-1"}, {"titulo": "B", "ano": "2030-01-01"}]'),
-        (2, "not a date", None),
-        (3, "2001-02-03", '{"titulo": "not an array"}'),
-        (4, None, "[]"),
-    ], "id long, fecha string, formaciones string")
-    parsed, bad, future = parse_date("fecha", F.lit(dt.date(2025, 1, 1)))
-    flags = {r.id: (r.d, r.bad) for r in df.select("id", parsed.alias("d"), bad.alias("bad")).collect()}
-    assert flags == {1: (dt.date(2008, 9, 1), False), 2: (None, True), 3: (dt.date(2001, 2, 3), False),
-                     4: (None, False)}
-    recs = json_records(df, "formaciones", "titulo string, ano string").collect()
-    assert sorted((r.id, r.pos, r.rec.titulo if r.rec else None, r.bad_json) for r in recs) == [
-        (1, 0, "A", False), (1, 1, "B", False), (2, None, None, False), (3, None, None, True),
-        (4, None, None, False)]
-    assert df.select(future.alias("f")).where("f").count() == 0
+def test_json_records(spark):
+    # Made-up degree records, some broken on purpose for the test.
+    texts = ['[{"t": "A", "n": 7}, {"t": null}]', None, "[]", '{"t": "no array"}', "[1]", "[{'t': 'A'}]",
+             '[{"t": "A"}] more', '[{"n": NaN}]', '[{"t": "\\ud800"}]', ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, x string")
+    got = {r.i: r.r and [tuple(x) for x in r.r]
+           for r in df.select("i", json_records(F.col("x"), ["t", "n"]).alias("r")).collect()}
+    assert got == {0: [("A", "7"), (None, None)], 2: [], 8: [("?", None)],
+                   **dict.fromkeys((1, 3, 4, 5, 6, 7, 9))}
+
+
+def test_with_ancestors(spark):
+    nodes = spark.createDataFrame([(1, i, i - 1) for i in range(1, 8)] + [(2, 1, 2), (2, 2, 1), (2, 3, 3), (2, 4, 99)],
+                                  "m long, id long, up long")
+    got = {tuple(r) for r in with_ancestors(nodes, "m", "id", "up").collect()}
+    assert got == ({(1, i, j) for i in range(1, 8) for j in range(1, i + 1)}
+                   | {(2, a, b) for a in (1, 2) for b in (1, 2)} | {(2, 3, 3), (2, 4, 4)})

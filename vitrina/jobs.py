@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.plans import (audits, catalogue, events, history, ingest, movements, revenue, rules,
-                           staff, ticket_store, tickets)
+from vitrina.plans import (audits, catalogue, events, history, ingest, intake, maintenance, movements, revenue,
+                           rules, staff, ticket_store, tickets)
 from vitrina.streaming import events as event_streams
 from vitrina.streaming import tickets as ticket_streams
 
@@ -23,7 +23,7 @@ _MODULES = {
               "revenue_running_total", "revenue_year_over_year", "daily_ticket_sales",
               "ticket_type_mix", "busiest_day_per_museum", "hourly_visit_profile", "museum_overview"],
     catalogue: ["artist_card", "artwork_history", "featured_itinerary", "artwork_current_card",
-                "room_tour", "current_featured", "artist_age_at_death"],
+                "room_tour", "current_featured", "artist_age_at_death", "collection_itinerary"],
     movements: ["rooms_with_several_featured", "artwork_transfer_flows", "artwork_value_changes",
                 "acquisitions_per_year", "acquisition_mix", "staff_movement_load",
                 "current_movement_per_artwork", "movements_as_of", "room_occupancy_as_of",
@@ -35,9 +35,12 @@ _MODULES = {
     audits: ["audit_required_fields", "audit_domains", "audit_primary_keys", "audit_foreign_keys"],
     tickets: ["issue_tickets", "ticket_rejections_summary", "ticket_price_audit",
               "price_coverage_gaps", "weekly_opening_hours", "museum_closure_days"],
-    events: ["register_events", "event_overlap_pairs", "event_attendance_monthly",
-             "events_during_closures"],
-    staff: ["staff_turnover_band"],
+    events: ["register_events", "event_overlap_pairs", "event_overlap_counts",
+             "event_attendance_monthly", "events_during_closures"],
+    staff: ["staff_turnover_band", "staff_by_org_unit"],
+    intake: ["register_org_units", "register_site_units", "append_stints", "onboard_employees",
+             "register_collections"],
+    maintenance: ["register_maintenance", "overdue_maintenance"],
     history: ["close_previous_periods", "renumber_positions", "consecutive_position_runs"],
     ingest: ["load_museum_tables"],
     ticket_store: ["merge_ticket_log"],
@@ -51,5 +54,6 @@ JOBS: dict[str, Job] = {name: getattr(mod, f"run_{name}") for mod, names in _MOD
 WRITING_JOBS = frozenset({
     "issue_tickets", "register_events", "close_previous_periods", "renumber_positions",
     "load_museum_tables", "merge_ticket_log", "issue_tickets_stream", "late_ticket_detection",
-    "live_daily_revenue_stream", "register_events_stream",
+    "live_daily_revenue_stream", "register_events_stream", "register_org_units", "register_site_units",
+    "append_stints", "onboard_employees", "register_collections", "register_maintenance",
 })

@@ -207,6 +207,50 @@ WHERE h.fecha_fin IS NULL AND lower(h.destacada) = 'si'
 """
 
 
+# --- collection itinerary ---------------------------------------------------------------
+
+def collection_itinerary(hom: DataFrame, coleccion: DataFrame, sala: DataFrame, museo: DataFrame,
+                         museum_text: str | None = None) -> DataFrame:
+    """Collections and the rooms that show them now, with their positions.
+
+    A room shows a collection if an open movement names both; its position is the
+    lowest of these movements. A collection on loan is listed under the museum
+    that shows it. ``museum_text`` is sought in that museum's name, ignoring case,
+    with ``%`` and ``_`` as wildcards; NULL matches all museums, empty text none.
+    """
+    shown = (hom.where(F.col("fecha_fin").isNull()).groupBy(*ROOM_IDS, *COLLECTION_IDS)
+             .agg(F.min("orden_recomendado").alias("orden_recorrido_sala")))
+    museums = museo.where(F.lit(False) if museum_text == "" else contains_ci("nombre", museum_text))
+    collections = coleccion.select(
+        F.col("id_museo").alias("id_museo_coleccion"), F.col("id_estructura_org").alias("id_estructura_org_coleccion"),
+        "id_coleccion", "nombre_coleccion", "descripcion_caracteristica",
+        F.col("orden_recorrido").alias("orden_recorrido_coleccion"))
+    return (shown.join(museum_names(museums, "nombre"), "id_museo_sala")
+            .join(room_names(sala), ROOM_IDS).join(collections, COLLECTION_IDS)
+            .select(F.col("id_museo_sala").alias("id_museo"), "nombre", "nombre_coleccion",
+                    "descripcion_caracteristica", "orden_recorrido_coleccion", "nombre_sala", "orden_recorrido_sala")
+            .distinct())
+
+
+def run_collection_itinerary(spark: SparkSession, base_dir: str, museum_text: str | None = None) -> DataFrame:
+    return collection_itinerary(*_tables(spark, base_dir, "historico_obra_movimiento", "coleccion_permanente",
+                                         "sala_exposicion", "museo"), museum_text=museum_text)
+
+
+COLLECTION_ITINERARY_SQL = """
+WITH h AS (SELECT id_museo_sala, id_estructura_fisica, id_sala, id_museo_coleccion, id_estructura_org_coleccion,
+                  id_coleccion, min(orden_recomendado) AS orden_recorrido_sala
+           FROM historico_obra_movimiento WHERE fecha_fin IS NULL GROUP BY ALL)
+SELECT DISTINCT m.id_museo, m.nombre, c.nombre_coleccion, c.descripcion_caracteristica,
+       c.orden_recorrido AS orden_recorrido_coleccion, s.nombre_sala, h.orden_recorrido_sala
+FROM h JOIN museo m ON m.id_museo = h.id_museo_sala
+JOIN sala_exposicion s ON s.id_museo = h.id_museo_sala AND s.id_estructura_fisica = h.id_estructura_fisica
+                       AND s.id_sala = h.id_sala
+JOIN coleccion_permanente c ON c.id_museo = h.id_museo_coleccion
+     AND c.id_estructura_org = h.id_estructura_org_coleccion AND c.id_coleccion = h.id_coleccion
+"""
+
+
 # --- current card per artwork ------------------------------------------------------------
 
 def artwork_current_card(obra: DataFrame, art_obra: DataFrame, artista: DataFrame,

@@ -45,3 +45,12 @@ def current_movements(hom: DataFrame, *cols: str) -> DataFrame:
     return latest_per_key(open_rows, ["id_obra"],
                           [F.col("fecha_inicio").desc(),
                            F.col("id_historico_obra_movimiento").desc()])
+
+
+def write_decisions(decided: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
+    """Write the rows without a ``reason`` to ``store_path`` and the others, with
+    it, to ``rejects_path``. Returns all of them as they were decided."""
+    decided = decided.checkpoint()
+    decided.where(F.col("reason").isNull()).drop("reason").write.parquet(store_path)
+    decided.where(F.col("reason").isNotNull()).write.parquet(rejects_path)
+    return decided

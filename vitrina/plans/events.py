@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import month_start
@@ -193,3 +193,44 @@ SELECT e.id_evento, e.id_museo, e.fecha_inicio_evento, e.fecha_fin_evento, count
 FROM e JOIN c ON c.id_museo = e.id_museo AND c.ci <= e.fecha_fin_evento AND e.fecha_inicio_evento <= c.cf
 GROUP BY 1, 2, 3, 4
 """
+
+
+def event_overlap_counts(evento: DataFrame) -> DataFrame:
+    """Per event, how many other events of its museum share a day with it.
+
+    Those are the events begun by its last day less those over before its first.
+    Both are running counts over the days of a museum, so that no pairs are made.
+    Events that end before they start take up no day and share none.
+    """
+    events = distinct_events(evento, "id_museo", "fecha_inicio_evento", "fecha_fin_evento")
+    lasting = events.where(F.col("fecha_fin_evento") >= F.col("fecha_inicio_evento"))
+
+    def marks(day: str, begun: int) -> DataFrame:
+        return lasting.select("id_museo", F.col(day).alias("_day"), F.lit(begun).alias("_begun"),
+                              F.lit(1 - begun).alias("_over"))
+
+    days = (marks("fecha_inicio_evento", 1).unionByName(marks("fecha_fin_evento", 0))
+            .groupBy("id_museo", "_day").agg(F.sum("_begun").alias("_begun"), F.sum("_over").alias("_over")))
+    so_far = Window.partitionBy("id_museo").orderBy("_day")
+    days = days.select("id_museo", "_day", F.sum("_begun").over(so_far).alias("_begun"),
+                       (F.sum("_over").over(so_far) - F.col("_over")).alias("_over"))
+    shared = (lasting.join(days.select("id_museo", F.col("_day").alias("fecha_fin_evento"), "_begun"),
+                           ["id_museo", "fecha_fin_evento"])
+              .join(days.select("id_museo", F.col("_day").alias("fecha_inicio_evento"), "_over"),
+                    ["id_museo", "fecha_inicio_evento"])
+              .select("id_evento", "id_museo", (F.col("_begun") - F.col("_over") - 1).alias("n_solapados")))
+    return shared.unionByName(events.where(F.col("fecha_fin_evento") < F.col("fecha_inicio_evento"))
+                              .select("id_evento", "id_museo", F.lit(0).cast("long").alias("n_solapados")))
+
+
+def run_event_overlap_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return event_overlap_counts(read_table(spark, base_dir, "evento"))
+
+
+EVENT_OVERLAP_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT id_evento, id_museo, fecha_inicio_evento AS s, fecha_fin_evento AS f FROM evento)
+SELECT a.id_evento, a.id_museo, count(b.id_evento) AS n_solapados
+FROM e a LEFT JOIN e b ON b.id_museo = a.id_museo AND b.id_evento <> a.id_evento AND b.s <= a.f AND a.s <= b.f
+     AND a.s <= a.f AND b.s <= b.f
+GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
-"""Staff tenure bands.
+"""Staff reports: headcount by organisational unit, and tenure bands.
 
-Employment stints are not supplied with the museum tables; this job derives
+Tenure bands don't read the employment history but derive
 stand-in stints from the order book: each order is a stint of customer
 ``o_custkey`` (the employee) in museum ``c_nationkey``, starting on the order
 date and, unless the order is still open ('O'), ending
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.dates import completed_years
 from vitrina.operators.history import latest_per_key
+from vitrina.operators.hierarchy import with_ancestors
 from vitrina.sources.tables import read_table
 
 
@@ -65,3 +66,45 @@ SELECT d.museo AS id_museo, m.media AS media_anos,
        CAST(CASE WHEN m.media > 10 THEN 1 WHEN m.media >= 5 THEN 2 WHEN m.media IS NOT NULL THEN 3 END AS INTEGER) AS banda
 FROM (SELECT DISTINCT museo FROM s) d LEFT JOIN m ON m.museo = d.museo
 """
+
+
+def staff_by_org_unit(estructura: DataFrame, stints: DataFrame, day: str = "2025-12-31") -> DataFrame:
+    """Employees of each organisational unit on ``day``: those in the unit itself
+    and those in it or any unit below it, each counted once."""
+    today = F.lit(day).cast("date")
+    units = (estructura.where("clase = 'organizacional'")
+             .select("id_museo", "id_estructura", F.col("id_jerarquia_estructura").alias("_parent")).distinct())
+    staff = (stints.where((F.col("fecha_inicio") <= today)
+                          & (F.col("fecha_fin").isNull() | (F.col("fecha_fin") >= today)))
+             .select("id_museo", F.col("id_estructura_org").alias("_below"), "id_empleado").distinct())
+    covered = (with_ancestors(units, "id_museo", "id_estructura", "_parent")
+               .select("id_museo", F.col("id_estructura").alias("_below"), F.col("ancestor").alias("id_estructura")))
+    own = F.when(F.col("_below") == F.col("id_estructura"), F.col("id_empleado"))
+    # One row per unit and employee, so that both counts need no further distinct.
+    people = (covered.join(staff, ["id_museo", "_below"], "left")
+              .groupBy("id_museo", "id_estructura", "id_empleado").agg(F.count(own).alias("_own")))
+    return (people.groupBy("id_museo", "id_estructura")
+            .agg(F.count(F.when(F.col("_own") > 0, 1)).alias("n_propios"), F.count("id_empleado").alias("n_total")))
+
+
+def run_staff_by_org_unit(spark: SparkSession, base_dir: str, day: str = "2025-12-31") -> DataFrame:
+    return staff_by_org_unit(read_table(spark, base_dir, "estructura"),
+                             read_table(spark, base_dir, "historico_empleado"), day)
+
+
+STAFF_BY_ORG_UNIT_SQL = """
+WITH RECURSIVE u AS (SELECT DISTINCT id_museo, id_estructura, id_jerarquia_estructura AS padre
+                     FROM estructura WHERE clase = 'organizacional'),
+c(id_museo, id_estructura, arriba) AS (
+  SELECT id_museo, id_estructura, id_estructura FROM u
+  UNION SELECT c.id_museo, c.id_estructura, u.padre FROM c JOIN u ON u.id_museo = c.id_museo
+        AND u.id_estructura = c.arriba WHERE u.padre IS NOT NULL),
+s AS (SELECT DISTINCT id_museo, id_estructura_org, id_empleado FROM historico_empleado
+      WHERE fecha_inicio <= DATE '2025-12-31' AND (fecha_fin IS NULL OR fecha_fin >= DATE '2025-12-31'))
+SELECT u.id_museo, u.id_estructura,
+       count(DISTINCT CASE WHEN c.id_estructura = u.id_estructura THEN s.id_empleado END) AS n_propios,
+       count(DISTINCT s.id_empleado) AS n_total
+FROM u JOIN c ON c.id_museo = u.id_museo AND c.arriba = u.id_estructura
+LEFT JOIN s ON s.id_museo = c.id_museo AND s.id_estructura_org = c.id_estructura
+GROUP BY ALL
+"""
