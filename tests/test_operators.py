@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitrina.functions.parsing import json_records
-from vitrina.operators import checks, positions, tables
+from vitrina.operators import positions, tables
 from vitrina.operators.hierarchy import with_ancestors
 
 
@@ -43,42 +43,6 @@ def test_append_rows_by_declared_spec(spark, tmp_path):
     assert back.columns == SPECS["sala_exposicion"].column_names and back.count() == 2
 
 
-def test_reused_id(spark):
-    hist = spark.createDataFrame([(9, 100, dt.date(2024, 1, 1))],
-                                 "id_obra long, id_historico_obra_movimiento long, fecha_inicio date")
-    new = spark.createDataFrame([(1, 100, dt.date(2024, 1, 1)), (2, 100, dt.date(2024, 2, 1)),
-                                 (3, 101, dt.date(2000, 1, 1))],
-                                "id_obra long, id_historico_obra_movimiento long, fecha_inicio date")
-    got = {r.id_obra: r.reason for r in
-           checks.check_reused_id(new, hist, "id_historico_obra_movimiento", "fecha_inicio").collect()}
-    assert got == {1: "reused_id_not_later", 2: None, 3: None}
-
-
-def test_single_featured(spark):
-    hist = spark.createDataFrame([(1, 1, 1, 1, 1, None, "si"), (2, 2, 1, 1, 2, None, "si")],
-                                 "id_obra long, id_historico_obra_movimiento long, id_museo_sala long, "
-                                 "id_estructura_fisica long, id_sala long, fecha_fin date, destacada string")
-    closing = spark.createDataFrame([(1, 1)], "id_obra long, id_historico_obra_movimiento long")
-    new = spark.createDataFrame([
-        (1, 1, 1, 1, 1, None, "si"),                 # room 1 freed by closing artwork 1's row
-        (2, 3, 1, 1, 1, None, "si"),                 # meets request 1
-        (3, 4, 1, 1, 2, dt.date(2025, 1, 1), "si"),  # room 2 busy, even closed
-        (4, 5, 1, 1, 3, None, "no"),
-    ], "seq long, id_obra long, id_museo_sala long, id_estructura_fisica long, id_sala long, "
-       "fecha_fin date, destacada string")
-    room = ["id_museo_sala", "id_estructura_fisica", "id_sala"]
-    got = {r.seq: r.reason for r in checks.check_single_featured(new, hist, room, "seq", closing).collect()}
-    assert got == {1: None, 2: "room_has_featured", 3: "room_has_featured", 4: None}
-
-
-def test_clamp_position(spark):
-    items = spark.createDataFrame([(1, 1), (1, 4)], "m long, pos long")
-    new = spark.createDataFrame([(1, 1, 9), (2, 1, None), (3, 2, None), (4, 2, 7), (5, 1, 2)],
-                                "seq long, m long, pos long")
-    got = {r.seq: r.pos for r in positions.clamp_position(new, items, ["m"], "pos").collect()}
-    assert got == {1: 5, 2: None, 3: 1, 4: 7, 5: 2}
-
-
 def test_insert_at_position(spark):
     items = spark.createDataFrame([("a", 1, 1), ("b", 1, 2), ("c", 1, 3), ("d", 2, 5)],
                                   "name string, m long, pos long")

@@ -1,90 +1,148 @@
-"""Movement registration on the hand-worked cases: two stored open
-movements m1 (artwork A at position 1) and m2 (artwork B at position 2)."""
+"""Movement requests against a plain walk over them, and hand-worked cases."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from vitrina.plans.placements import register_movements
+from vitrina.plans.placements import movement_decisions, run_register_movements
 from vitrina.sources.specs import SPECS
+from vitrina.sources.tables import read_table
 
 D = dt.date
-A, B, C = 101, 102, 103
-
-
-def _history(spark):
-    cols = SPECS["historico_obra_movimiento"].column_names
-
-    def row(obra, mid, pos):
-        values = {c: 1 for c in cols}
-        values.update({"id_obra": obra, MOVE: mid, "fecha_inicio": D(2024, 1, 1), "fecha_fin": None,
-                       "tipo_obtencion": "comprado", "destacada": "no", "fecha_inicio_empleado": D(2020, 1, 1),
-                       "valor_obra": None, "orden_recomendado": pos, "id_sala": obra})
-        return tuple(values[c] for c in cols)
-    schema = ", ".join(f"{c.name} {c.type}" for c in SPECS["historico_obra_movimiento"].columns)
-    return spark.createDataFrame([row(A, 1, 1), row(B, 2, 2)], schema)
-
-
-MOVE = "id_historico_obra_movimiento"
-
-
-def _request(spark, hist, obra, start, pos, end=None, featured="no", room=None):
-    base = hist.limit(1).drop(MOVE).withColumn("seq", F.lit(1).cast("long"))
-    return (base.withColumn("id_obra", F.lit(obra).cast("long"))
-            .withColumn("fecha_inicio", F.lit(start).cast("date"))
-            .withColumn("fecha_fin", F.lit(end).cast("date"))
-            .withColumn("orden_recomendado", F.lit(pos).cast("bigint"))
-            .withColumn("destacada", F.lit(featured))
-            .withColumn("id_sala", F.lit(room or obra).cast("long"))
-            .withColumn(MOVE, F.lit(None).cast("bigint")))
-
-
-def _positions(df):
-    return {r[MOVE]: r.orden_recomendado for r in df.collect()}
-
-
-def test_other_artwork_at_taken_position(spark):
-    hist = _history(spark)
-    out, rejected = register_movements(_request(spark, hist, C, D(2024, 6, 1), 1), hist)
-    assert rejected.count() == 0
-    assert _positions(out) == {1: 1, 3: 2, 2: 3}
-
-
-@pytest.mark.parametrize("pos", [99, None])
-def test_position_beyond_or_missing(spark, pos):
-    hist = _history(spark)
-    out, _ = register_movements(_request(spark, hist, C, D(2024, 6, 1), pos), hist)
-    assert _positions(out) == {1: 1, 2: 2, 3: 3}
-
-
-def test_same_artwork_moves(spark):
-    hist = _history(spark)
-    out, _ = register_movements(_request(spark, hist, A, D(2024, 6, 1), 1), hist)
-    rows = {r[MOVE]: r for r in out.collect()}
-    assert rows[1].fecha_fin == D(2024, 6, 1)
-    assert _positions(out) == {3: 1, 1: 2, 2: 3}
-
-
-def test_rejections(spark):
-    hist = _history(spark)
-    _, rej = register_movements(_request(spark, hist, A, D(2024, 1, 1), 1), hist)
-    assert [r.reason for r in rej.collect()] == ["start_not_after_latest"]
-    _, rej = register_movements(_request(spark, hist, C, D(2024, 6, 1), 1, end=D(2024, 7, 1)), hist)
-    assert [r.reason for r in rej.collect()] == ["position_on_closed"]
-    featured = hist.withColumn("destacada", F.lit("si"))
-    _, rej = register_movements(_request(spark, featured, C, D(2024, 6, 1), 1, featured="si", room=B),
-                                featured)
-    assert [r.reason for r in rej.collect()] == ["room_has_featured"]
-    # The artwork's own featured row is closed first, so it may stay featured in its room.
-    out, rej = register_movements(_request(spark, featured, A, D(2024, 6, 1), 1, featured="si", room=A),
-                                  featured)
-    assert rej.count() == 0 and out.count() == 3
-
-
-def test_one_request_per_artwork(spark):
-    hist = _history(spark)
-    two = _request(spark, hist, C, D(2024, 6, 1), 1).unionByName(
-        _request(spark, hist, C, D(2024, 7, 1), 1).withColumn("seq", F.lit(2).cast("long")))
-    with pytest.raises(ValueError):
-        register_movements(two, hist)
+TYPES = ("comprado", "donado", "comprado a otro museo", "donado de otro museo")
+COLUMNS = SPECS["historico_obra_movimiento"].columns
+SCHEMA = ", ".join(f"{c.name} {c.type}" for c in COLUMNS)
+
+
+def room(r):
+    return r.id_museo_sala, r.id_estructura_fisica, r.id_sala
+
+
+def collection(r):
+    return r.id_museo_coleccion, r.id_estructura_org_coleccion, r.id_coleccion
+
+
+def place(items, new):
+    """Enter ``new`` ([position, turn, artwork]) into a list of such items."""
+    top = max((x[0] for x in items), default=None)
+    if top is not None and new[0] is not None and new[0] > top:
+        new[0] = top + 1
+    p = new[0]
+    if any(x[0] == p and x[2] == new[2] for x in items):
+        own, at = {x[0]: x for x in items if x[2] == new[2]}, p
+        while at in own:
+            own[at][0] += 1
+            at += 1
+        for x in items:
+            x[0] += x[0] >= p
+    items.append(new)
+    items.sort(key=lambda x: (x[0] is None, x[0] or 0, x[1]))
+    for i, x in enumerate(items, 1):
+        x[0] = i
+
+
+def walk(rows, works, rooms, collections):
+    """{key: (end, position, reason)} from entering the requests one by one."""
+    stored, ends, lists, reasons = [], {}, {}, {}
+    for r in sorted(set(rows), key=lambda r: (r.id_historico_obra_movimiento, r.id_obra)):
+        key = (r.id_obra, r.id_historico_obra_movimiento)
+        own = [s for s in stored if s.id_obra == r.id_obra]
+        rules = [
+            (any(s.id_historico_obra_movimiento == key[1] and s.fecha_inicio >= r.fecha_inicio for s in stored),
+             "reused_id_not_later"),
+            (r.destacada == "si" and any(
+                s.destacada == "si" and s.id_obra != r.id_obra and room(s) == room(r)
+                and ends[s.id_obra, s.id_historico_obra_movimiento] is None for s in stored), "room_has_featured"),
+            (r.fecha_fin is not None and r.orden_recomendado is not None, "position_on_closed"),
+            (r.fecha_fin is not None and r.fecha_fin <= r.fecha_inicio, "bad_date_order"),
+            (any(s.fecha_inicio >= r.fecha_inicio for s in own), "start_not_after_latest"),
+            (None in (r.tipo_obtencion, r.destacada, r.valor_obra), "null_value"),
+            (r.destacada not in ("si", "no") or r.tipo_obtencion not in TYPES, "bad_value"),
+            (r.id_obra not in works or room(r) not in rooms or collection(r) not in collections, "orphan")]
+        reasons[key] = next((code for broken, code in rules if broken), None)
+        if reasons[key] is None:
+            if own:
+                ends[own[-1].id_obra, own[-1].id_historico_obra_movimiento] = r.fecha_inicio
+            ends[key] = r.fecha_fin
+            stored.append(r)
+            place(lists.setdefault(r.id_museo_coleccion, []), [r.orden_recomendado, len(stored), r.id_obra, key])
+    positions = {x[3]: x[0] for items in lists.values() for x in items}
+    return {k: (ends.get(k), positions.get(k), reason) for k, reason in reasons.items()}
+
+
+def parents(spark, rows):
+    """Tables that know artworks 0 to 98, and every room and collection of ``rows``."""
+    return (spark.range(99).select(F.col("id").alias("id_obra")),
+            rows.select(F.col("id_museo_sala").alias("id_museo"), "id_estructura_fisica", "id_sala"),
+            rows.select(F.col("id_museo_coleccion").alias("id_museo"),
+                        F.col("id_estructura_org_coleccion").alias("id_estructura_org"), "id_coleccion"))
+
+
+def requests(spark, rows):
+    """Movement requests that differ from an ordinary one as ``rows`` say."""
+    usual = {c.name: 1 for c in COLUMNS} | {
+        "tipo_obtencion": "donado", "destacada": "no", "fecha_inicio_empleado": D(2020, 1, 1), "fecha_fin": None,
+        "valor_obra": 5, "orden_recomendado": None}
+    return (spark.createDataFrame([tuple((usual | r)[c.name] for c in COLUMNS) for r in rows],
+                                  SCHEMA.replace("decimal(18,2)", "long"))
+            .withColumn("valor_obra", F.col("valor_obra").cast("decimal(18,2)")))
+
+
+def outcome(decided):
+    return {(r.id_obra, r.id_historico_obra_movimiento):
+            (r.reason is None and r.fecha_fin or None, r.orden_recomendado if r.reason is None else None, r.reason)
+            for r in decided.collect()}
+
+
+def test_equals_walk_over_tables(spark, table_dir, tmp_path):
+    rows = read_table(spark, table_dir, "historico_obra_movimiento").collect()
+    works = {r.id_obra for r in read_table(spark, table_dir, "obra").collect()}
+    rooms = {(r.id_museo, r.id_estructura_fisica, r.id_sala)
+             for r in read_table(spark, table_dir, "sala_exposicion").collect()}
+    collections = {(r.id_museo, r.id_estructura_org, r.id_coleccion)
+                   for r in read_table(spark, table_dir, "coleccion_permanente").collect()}
+    expected = walk(rows, works, rooms, collections)
+    decided = run_register_movements(spark, table_dir, str(tmp_path / "out"))
+    assert {(r.id_obra, r.id_historico_obra_movimiento): (r.fecha_fin, r.orden_recomendado, r.reason)
+            for r in decided.collect()} == expected
+    admitted = sum(v[2] is None for v in expected.values())
+    assert spark.read.parquet(str(tmp_path / "out/historico_obra_movimiento")).count() == admitted
+    assert spark.read.parquet(str(tmp_path / "out/rechazos")).count() == len(expected) - admitted
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_equals_walk_where_everything_meets(spark, seed):
+    """Few artworks, rooms, ids and dates, so that most requests depend on others."""
+    rng = random.Random(seed)
+    rows = {(work, move): {
+        "id_obra": work, "id_historico_obra_movimiento": move, "id_sala": rng.randint(1, 3),
+        "id_museo_coleccion": rng.randint(1, 2), "fecha_inicio": D(2000, 1, 1) + dt.timedelta(move * 3 + rng.randint(0, 9)),
+        "destacada": rng.choice(["si", "si", "si", "no", "Si", None]), "orden_recomendado": rng.choice([None, 0, 1, 1, 2, 3, 9]),
+        "fecha_fin": rng.choice([None] * 6 + [D(2000, 2, 1)])}
+        for work, move in [(rng.choice([1, 2, 3, 4, 99]), rng.randint(1, 60)) for _ in range(150)]}
+    df = requests(spark, rows.values())
+    tables = parents(spark, df)
+    expected = walk(df.collect(), set(range(99)), {room(r) for r in df.collect()}, {collection(r) for r in df.collect()})
+    assert outcome(movement_decisions(df.union(df.limit(5)), *tables)) == expected
+
+
+@pytest.mark.parametrize("work,position,expected", [
+    (3, 1, {1: 1, 3: 2, 2: 3}),      # behind the other artwork there
+    (3, 99, {1: 1, 2: 2, 3: 3}),     # beyond the end
+    (3, None, {1: 1, 2: 2, 3: 3}),
+    (1, 1, {3: 1, 1: 2, 2: 3}),      # ahead of the artwork's own earlier movement
+])
+def test_third_movement_enters_list(spark, work, position, expected):
+    df = requests(spark, [
+        {"id_obra": w, "id_historico_obra_movimiento": m, "orden_recomendado": p, "fecha_inicio": D(2024, m, 1)}
+        for m, w, p in [(1, 1, 1), (2, 2, 2), (3, work, position)]])
+    got = outcome(movement_decisions(df, *parents(spark, df)))
+    assert {move: v[1] for (_, move), v in got.items()} == expected
+    assert got[1, 1][0] == (D(2024, 3, 1) if work == 1 else None)
+
+
+def test_no_requests(spark):
+    df = requests(spark, [{"fecha_inicio": D(2024, 1, 1)}]).limit(0)
+    assert outcome(movement_decisions(df, *parents(spark, df))) == {}

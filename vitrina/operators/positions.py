@@ -1,28 +1,17 @@
-"""Ordered lists kept as a position column: inserting at a position,
-clamping requested positions, and numbering from 1 (see
+"""Ordered lists kept as a position column: inserting at a position, and
+replaying requests for positions (numbering from 1 is in
 :mod:`vitrina.plans.history`)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clamp_position(new: DataFrame, items: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """A requested position above the list's maximum becomes maximum + 1; a
-    NULL position becomes 1 when the list has no positions yet; otherwise
-    the request is kept. The maximum is one map-side combined ``max`` per
-    list."""
-    top = items.groupBy(*keys).agg(F.max(position).alias("_max"))
-    p, m = F.col(position), F.col("_max")
-    clamped = (F.when(p.isNotNull() & m.isNotNull() & (p > m), m + 1)
-               .when(m.isNull() & p.isNull(), F.lit(1).cast("bigint"))
-               .otherwise(p))
-    return new.join(top, list(keys), "left").withColumn(position, clamped).drop("_max")
-
-
 def _shift(start, requests):
     """Apply ``requests`` (array of structs with ``p``) in order to a
     position: each one at or below the running position moves it up one."""
@@ -53,45 +42,47 @@ def insert_at_position(items: DataFrame, new: DataFrame, keys: Sequence[str], po
     return moved_items, placed
 
 
-def shift_on_conflict(items: DataFrame, requests: DataFrame, owner: str = "id_obra",
-                      list_key: str = "id_museo_coleccion",
-                      position: str = "orden_recomendado") -> DataFrame:
-    """Make room for requests (owner, list_key, position) in ``items``.
+def _final_places(owners: Sequence[int], wanted: Sequence[int]) -> np.ndarray:
+    """The place from 1 that each request of one list ends up at."""
+    listed: list[int] = []
+    for turn, (owner, place) in enumerate(zip(owners, wanted)):
+        if place > len(listed):
+            listed.append(turn)
+        elif place < 1:
+            listed.insert(0, turn)
+        elif owners[listed[place - 1]] != owner:
+            listed.insert(place, turn)
+        else:
+            # The owner's run moves on by one more than the others, so its last item
+            # meets the one behind it; of these two the older comes first.
+            behind = place
+            while behind < len(listed) and owners[listed[behind]] == owner:
+                behind += 1
+            listed[behind - 1:behind + 1] = sorted(listed[behind - 1:behind + 1])
+            listed.insert(place - 1, turn)
+    places = np.empty(len(listed), dtype="int64")
+    places[listed] = np.arange(1, len(listed) + 1)
+    return places
+
 
-    Only when the requesting owner (artwork) already holds the requested
-    position ``p``: first the owner's run of consecutive positions starting
-    at ``p`` (in any list) moves up one, then every row of the request's list
-    at or above ``p`` moves up one, except the owner's rows still at ``p``.
-    A run moved by both steps moves twice; if another owner holds ``p``,
-    nothing moves. Requests must not share an owner or a list (apply such
-    requests in separate calls, in arrival order).
+def replay_positions(items: DataFrame, group: str, order: Sequence[str], owner: str, position: str,
+                     out: str) -> DataFrame:
+    """The place that each item has in its ``group``'s list once all have
+    entered it in ``order`` at the ``position`` they ask for, as ``out`` beside
+    the ``order`` columns, which identify an item.
+
+    An item goes behind the one that holds its position, but ahead of it if
+    both have the same ``owner``; beyond the end, or without a position, it goes
+    last. The list is then numbered from 1 again. As each step depends on the
+    list that the last one left, a list is replayed in one task, which holds
+    three numbers an item; different lists run side by side.
     """
-    req = (requests.where(F.col(position).isNotNull())
-           .select(F.col(owner).alias("_owner"), F.col(list_key).alias("_list"),
-                   F.col(position).alias("_p")))
-    held = items.select(F.col(owner).alias("_owner"), F.col(position).alias("_p")).distinct()
-    conflicts = req.join(held, ["_owner", "_p"], "left_semi")
-    # The owner's distinct positions, numbered in order: consecutive
-    # positions share position - number (gaps and islands).
-    pos = (items.where(F.col(position).isNotNull())
-           .select(F.col(owner).alias("_owner"), F.col(position).alias("_q")).distinct())
-    islands = pos.withColumn("_isl", F.col("_q") - F.row_number().over(
-        Window.partitionBy("_owner").orderBy("_q")))
-    run = (conflicts.join(islands, (conflicts["_owner"] == islands["_owner"])
-                          & (conflicts["_p"] == islands["_q"]))
-           .select(conflicts["_owner"], "_p", "_isl"))
-    run_rows = (islands.join(run, ["_owner", "_isl"]).where(F.col("_q") >= F.col("_p"))
-                .select("_owner", "_q").withColumn("_in_run", F.lit(True)))
-    step1 = (items.join(run_rows, (items[owner] == run_rows["_owner"])
-                        & (items[position] == run_rows["_q"]), "left")
-             .withColumn(position, F.when(F.col("_in_run").isNotNull(), F.col(position) + 1)
-                         .otherwise(F.col(position)))
-             .drop("_owner", "_q", "_in_run"))
-    step2 = (step1.join(conflicts.withColumnRenamed("_owner", "_req_owner"),
-                        step1[list_key] == conflicts["_list"], "left")
-             .withColumn(position, F.when(
-                 F.col("_p").isNotNull() & (F.col(position) >= F.col("_p"))
-                 & ~((F.col(owner) == F.col("_req_owner")) & (F.col(position) == F.col("_p"))),
-                 F.col(position) + 1).otherwise(F.col(position)))
-             .drop("_req_owner", "_list", "_p"))
-    return step2.select(*items.columns)
+    def replay(items: pd.DataFrame) -> pd.DataFrame:
+        items = items.sort_values(list(order))
+        places = _final_places(items[owner].tolist(), items["_wanted"].tolist())
+        return items[list(order)].assign(**{out: places})
+
+    last = F.lit(2 ** 62)
+    schema = ", ".join(f"{c} long" for c in [*order, out])
+    return (items.select(group, *order, F.coalesce(F.col(position), last).alias("_wanted"))
+            .groupBy(group).applyInPandas(replay, schema))

@@ -1,104 +1,126 @@
-"""Registering artwork movements (placements) against the movement history.
-
-Each request carries an arrival order ``seq`` and the columns of
-``historico_obra_movimiento`` (its id may be NULL and is then assigned). A
-request is rejected, in this order, for ``reused_id_not_later`` (its id is
-already used with a start not before its own), ``room_has_featured`` (it is
-flagged 'si' and its room holds an open featured movement once the
-artwork's previous movement is closed), ``position_on_closed`` (it arrives
-closed with a position), ``bad_date_order`` (it ends on or before its start)
-and ``start_not_after_latest`` (it does not start after every stored start
-of its artwork).
-
-An accepted request closes its artwork's preceding movement (the latest
-start before its own) at its start; the artwork's other open movements are
-closed at the same date and lose their position. Its position is clamped to
-the collection museum's maximum + 1 (NULL becomes 1 in an empty list); if
-the artwork itself already holds that position, the artwork's run of
-consecutive positions moves up one and then the list's positions at or above
-it move up one. Finally every touched collection museum is renumbered from
-1 by position (NULLs last) and id, never past its maximum + 1.
-
-A batch may hold at most one request per artwork and per collection
-museum; later requests for the same artwork or list go in a later batch, in
-arrival order, so each batch sees the effects of the previous one.
+"""Replaying artwork movements (placements) into an empty history.
+
+Requests enter one after another, by movement id and artwork. Whether one is
+admitted depends on those admitted before it: with the same id, of the same
+artwork and in the same room. Instead of walking through them, every pass
+decides all requests whose answer is certain whatever becomes of the open ones;
+the first open request always is, and most are decided in the first pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.checks import check_reused_id, check_single_featured
-from vitrina.operators.positions import clamp_position, shift_on_conflict
-from vitrina.operators.tables import assign_keys
-from vitrina.plans.common import MOVEMENT_KEY
-from vitrina.plans.history import renumber_positions
+from vitrina.operators.checks import first_reason
+from vitrina.operators.positions import replay_positions
+from vitrina.plans.common import MOVEMENT_KEY, write_decisions
+from vitrina.session import new_run_dir
+from vitrina.sources.specs import ACQUISITION_TYPES, FEATURED_FLAGS
+from vitrina.sources.tables import read_table
 
 ROOM = ["id_museo_sala", "id_estructura_fisica", "id_sala"]
+COLLECTION = ["id_museo_coleccion", "id_estructura_org_coleccion", "id_coleccion"]
 MOVE_ID = "id_historico_obra_movimiento"
+OPEN_RULES = ["_reused", "_busy", "_late"]
+
+
+def _decide_certain(rows: DataFrame) -> DataFrame:
+    """One pass: set each of ``OPEN_RULES`` to whether the request breaks it, or
+    NULL while that is open, and ``_ok`` to whether it is admitted, or NULL."""
+    admitted, possible = F.col("_ok"), F.coalesce("_ok", F.lit(True))
+    start, turn = F.col("fecha_inicio"), F.struct(MOVE_ID, "id_obra")
+    before = (Window.unboundedPreceding, -1)
+    same_id = Window.partitionBy(MOVE_ID).orderBy("id_obra").rowsBetween(*before)
+    same_work = Window.partitionBy("id_obra").orderBy(MOVE_ID).rowsBetween(*before)
+    # Read backwards, the last one seen is the next to come.
+    work_ahead = Window.partitionBy("id_obra").orderBy(F.desc(MOVE_ID)).rowsBetween(*before)
+    featured = F.coalesce(F.col("destacada") == "si", F.lit(False))
+    # Requests that are not featured have no part in a room's order and are spread by artwork.
+    same_room = (Window.partitionBy(*ROOM, F.when(~featured, F.col("id_obra")))
+                 .orderBy(MOVE_ID, "id_obra").rowsBetween(*before))
+
+    def not_later(window) -> Column:
+        def latest(which: Column) -> Column:
+            return F.max(F.when(which, start)).over(window)
+        return F.when(latest(admitted) >= start, True).when(latest(possible) >= start, None).otherwise(False)
+
+    def last(which: Column, value: Column, window) -> Column:
+        return F.last(F.when(which, value), ignorenulls=True).over(window)
+
+    # A room has one featured artwork at most, the last one admitted to it, until
+    # that artwork's next movement.
+    holds = featured & F.col("fecha_fin").isNull()
+    holder = F.struct(turn.alias("turn"), "id_obra", "_leaves", "_may_leave")
+    other = F.col("_holder.id_obra") != F.col("id_obra")
+    stays = other & F.coalesce(F.col("_holder._may_leave") > turn, F.lit(True))
+    may_stay = other & F.coalesce(F.col("_holder._leaves") > turn, F.lit(True))
+    waiting = F.col("_waiting").isNotNull() & F.coalesce(F.col("_waiting") > F.col("_holder.turn"), F.lit(True))
+    return (rows.withColumn("_reused", not_later(same_id))
+            .withColumns({"_late": not_later(same_work), "_leaves": last(admitted, turn, work_ahead),
+                          "_may_leave": last(possible, turn, work_ahead)})
+            .withColumns({"_holder": last(holds & admitted, holder, same_room),
+                          "_waiting": last(holds & admitted.isNull(), turn, same_room)})
+            .withColumn("_busy", F.when(~featured, False).when(stays, True).when(may_stay | waiting, None)
+                        .otherwise(False))
+            .withColumn("_ok", F.coalesce("_ok", ~(F.col("_reused") | F.col("_busy") | F.col("_late"))))
+            .drop("_leaves", "_may_leave", "_holder", "_waiting"))
+
+
+def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, coleccion: DataFrame) -> DataFrame:
+    """Movements with the first rule each breaks as ``reason``, and the end and
+    position that each admitted one has once all are in.
+
+    ``reused_id_not_later`` (an admitted movement with its id starts no earlier),
+    ``room_has_featured`` (it is featured, and so is another artwork on show in
+    the room), ``position_on_closed`` (it has both an end and a position),
+    ``bad_date_order``, ``start_not_after_latest`` (an admitted movement of the
+    artwork starts no earlier), ``null_value``, ``bad_value``, ``orphan``
+    (unknown artwork, room or collection). An admitted movement ends the
+    artwork's one before it. Copies of a movement count once.
+    """
+    def known(table: DataFrame, theirs: list[str], ours: list[str], mark: str) -> DataFrame:
+        return table.select(*[F.col(a).alias(b) for a, b in zip(theirs, ours)], F.lit(True).alias(mark)).distinct()
+
+    room_known = known(sala, ["id_museo", "id_estructura_fisica", "id_sala"], ROOM, "_room")
+    collection_known = known(coleccion, ["id_museo", "id_estructura_org", "id_coleccion"], COLLECTION, "_collection")
+    closed_position = F.col("fecha_fin").isNotNull() & F.col("orden_recomendado").isNotNull()
+    bad_dates = F.col("fecha_fin") <= F.col("fecha_inicio")
+    content = first_reason(
+        (F.col("tipo_obtencion").isNull() | F.col("destacada").isNull() | F.col("valor_obra").isNull(), "null_value"),
+        (~F.col("destacada").isin(*FEATURED_FLAGS) | ~F.col("tipo_obtencion").isin(*ACQUISITION_TYPES), "bad_value"),
+        (F.col("_work").isNull() | F.col("_room").isNull() | F.col("_collection").isNull(), "orphan"))
+    rows = (requests.dropDuplicates(MOVEMENT_KEY)
+            .join(known(obra, ["id_obra"], ["id_obra"], "_work"), "id_obra", "left")
+            .join(room_known, ROOM, "left").join(collection_known, COLLECTION, "left")
+            .withColumn("_content", content)
+            .withColumn("_ok", F.when(closed_position | bad_dates | F.col("_content").isNotNull(), False))
+            .drop("_work", "_room", "_collection"))
+    undecided = F.greatest(*[F.isnull(rule) for rule in OPEN_RULES])
+    while True:
+        rows = _decide_certain(rows).checkpoint()
+        if rows.where(undecided).isEmpty():
+            break
+    reason = first_reason((F.col("_reused"), "reused_id_not_later"), (F.col("_busy"), "room_has_featured"),
+                          (closed_position, "position_on_closed"), (bad_dates, "bad_date_order"),
+                          (F.col("_late"), "start_not_after_latest"))
+    ahead = Window.partitionBy("id_obra").orderBy(F.desc(MOVE_ID)).rowsBetween(Window.unboundedPreceding, -1)
+    following = F.last(F.when(F.col("_ok"), F.col("fecha_inicio")), ignorenulls=True).over(ahead)
+    placed = replay_positions(rows.where("_ok"), "id_museo_coleccion", [MOVE_ID, "id_obra"], "id_obra",
+                              "orden_recomendado", "_placed")
+    return (rows.withColumn("reason", F.coalesce(reason, "_content")).withColumn("_following", following)
+            .withColumn("fecha_fin", F.when(F.col("_ok"), F.coalesce("_following", "fecha_fin"))
+                        .otherwise(F.col("fecha_fin")))
+            .join(placed, MOVEMENT_KEY, "left")
+            .withColumn("orden_recomendado", F.coalesce("_placed", "orden_recomendado"))
+            .select(*requests.columns, "reason"))
 
 
-def _single_per(requests: DataFrame, col: str) -> bool:
-    return requests.groupBy(col).count().where(F.col("count") > 1).limit(1).count() == 0
-
-
-def register_movements(requests: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Returns (the new movement history, the rejected requests with reason)."""
-    if not (_single_per(requests, "id_obra") and _single_per(requests, "id_museo_coleccion")):
-        raise ValueError("a batch holds at most one request per artwork and per collection museum")
-    hom = history.dropDuplicates(MOVEMENT_KEY)
-    cols = hom.columns
-    req = assign_keys(requests, hom, MOVE_ID, [F.col("seq")])
-
-    # Row-local and history checks.
-    stored_latest = hom.groupBy("id_obra").agg(F.max("fecha_inicio").alias("_latest"))
-    r = (check_reused_id(req, hom, MOVE_ID, "fecha_inicio").withColumnRenamed("reason", "_v11")
-         .join(stored_latest, "id_obra", "left")
-         .withColumn("_v10", F.col("fecha_fin").isNotNull() & F.col("orden_recomendado").isNotNull())
-         .withColumn("_v1", F.coalesce(F.col("fecha_fin") <= F.col("fecha_inicio"), F.lit(False)))
-         .withColumn("_v3", F.coalesce(F.col("fecha_inicio") <= F.col("_latest"), F.lit(False)))
-         .withColumn("_ok", F.col("_v11").isNull() & ~F.col("_v10") & ~F.col("_v1") & ~F.col("_v3")))
-
-    # The movement each request closes: the artwork's latest start before its own.
-    before = (hom.select("id_obra", MOVE_ID, "fecha_inicio")
-              .join(r.select("id_obra", F.col("fecha_inicio").alias("_new_start")), "id_obra")
-              .where(F.col("fecha_inicio") < F.col("_new_start")))
-    latest_first = Window.partitionBy("id_obra").orderBy(F.col("fecha_inicio").desc(), F.col(MOVE_ID).desc())
-    predecessor = (before.withColumn("_rn", F.row_number().over(latest_first))
-                   .where(F.col("_rn") == 1).select("id_obra", MOVE_ID))
-    closing = predecessor.join(r.where("_ok").select("id_obra"), "id_obra", "left_semi")
-    featured = check_single_featured(r, hom, ROOM, "seq", closing=closing, eligible="_ok")
-    reason = (F.when(F.col("_v11").isNotNull(), F.col("_v11"))
-              .when(F.col("reason").isNotNull(), F.col("reason"))
-              .when(F.col("_v10"), F.lit("position_on_closed"))
-              .when(F.col("_v1"), F.lit("bad_date_order"))
-              .when(F.col("_v3"), F.lit("start_not_after_latest")))
-    judged = (featured.withColumn("reason", reason)
-              .drop("_v11", "_v10", "_v1", "_v3", "_ok", "_latest").checkpoint())
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    rejected = judged.where(F.col("reason").isNotNull())
-
-    # Close the preceding movement at the new start; other open movements of
-    # the artwork close at the same date and lose their position.
-    starts = accepted.select("id_obra", F.col("fecha_inicio").alias("_new_start"))
-    pred = predecessor.join(starts.select("id_obra"), "id_obra", "left_semi").withColumn("_pred", F.lit(True))
-    h = (hom.join(starts, "id_obra", "left").join(pred, MOVEMENT_KEY, "left")
-         .withColumn("_other_open", F.col("_new_start").isNotNull() & F.col("fecha_fin").isNull()
-                     & F.col("_pred").isNull()))
-    h = (h.withColumn("orden_recomendado", F.when(F.col("_other_open"), F.lit(None).cast("bigint"))
-                      .otherwise(F.col("orden_recomendado")))
-         .withColumn("fecha_fin", F.when(F.col("_pred").isNotNull() | F.col("_other_open"), F.col("_new_start"))
-                     .otherwise(F.col("fecha_fin")))
-         .select(*cols))
-
-    # Positions: clamp against the list as it stood, shift on conflict, insert.
-    new_rows = clamp_position(accepted, hom, ["id_museo_coleccion"], "orden_recomendado")
-    h = shift_on_conflict(h, new_rows)
-    h = h.unionByName(new_rows.select(*cols))
-    touched = accepted.select("id_museo_coleccion").distinct()
-    lists = h.join(touched, "id_museo_coleccion", "left_semi")
-    renumbered = (renumber_positions(lists, cap=True)
-                  .withColumn("orden_recomendado", F.col("nuevo_orden")).select(*cols))
-    untouched = h.join(touched, "id_museo_coleccion", "left_anti")
-    return untouched.unionByName(renumbered), rejected
+def run_register_movements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the movement history and the rejected requests; one decision per movement."""
+    out = out_dir or new_run_dir(spark, "register_movements")
+    tables = ("historico_obra_movimiento", "obra", "sala_exposicion", "coleccion_permanente")
+    decided = write_decisions(movement_decisions(*[read_table(spark, base_dir, t) for t in tables]),
+                              f"{out}/historico_obra_movimiento", f"{out}/rechazos")
+    final = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("fecha_fin", "orden_recomendado")]
+    return decided.select(*MOVEMENT_KEY, *final, "reason")
