@@ -3,6 +3,7 @@ greedy event admission, name search with wildcards, tenure years."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import completed_years
@@ -109,7 +110,8 @@ def test_completed_years(spark):
 
 
 
-def test_admission_equals_one_request_at_a_time(spark):
+@pytest.mark.parametrize("first_stretch", [30, 200_000])
+def test_admission_equals_one_request_at_a_time(spark, first_stretch):
     import random
     rnd = random.Random(3)
     rows = []
@@ -119,7 +121,8 @@ def test_admission_equals_one_request_at_a_time(spark):
     reqs = spark.createDataFrame(rows, "id_museo long, id_evento long, fecha_inicio_evento date, "
                                  "fecha_fin_evento date")
     got = {r.id_evento: r.reason for r in admit_intervals(
-        reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento").collect()}
+        reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento",
+        first_stretch=first_stretch).collect()}
     taken, want = [], {}
     for museum, event, start, end in rows:
         clash = any(m == museum and s <= end and start <= e for m, s, e in taken)

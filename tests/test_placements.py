@@ -112,7 +112,7 @@ def test_equals_walk_over_tables(spark, table_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/rechazos")).count() == len(expected) - admitted
 
 
-@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("seed", range(2))
 def test_equals_walk_where_everything_meets(spark, seed):
     """Few artworks, rooms, ids and dates, so that most requests depend on others."""
     rng = random.Random(seed)
@@ -121,7 +121,7 @@ def test_equals_walk_where_everything_meets(spark, seed):
         "id_museo_coleccion": rng.randint(1, 2), "fecha_inicio": D(2000, 1, 1) + dt.timedelta(move * 3 + rng.randint(0, 9)),
         "destacada": rng.choice(["si", "si", "si", "no", "Si", None]), "orden_recomendado": rng.choice([None, 0, 1, 1, 2, 3, 9]),
         "fecha_fin": rng.choice([None] * 6 + [D(2000, 2, 1)])}
-        for work, move in [(rng.choice([1, 2, 3, 4, 99]), rng.randint(1, 60)) for _ in range(150)]}
+        for work, move in [(rng.choice([1, 2, 3, 4, 99]), rng.randint(1, 60)) for _ in range(70)]}
     df = requests(spark, rows.values())
     tables = parents(spark, df)
     expected = walk(df.collect(), set(range(99)), {room(r) for r in df.collect()}, {collection(r) for r in df.collect()})

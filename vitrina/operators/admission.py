@@ -1,16 +1,19 @@
 """Greedy admission of intervals in arrival order.
 
 A request is admitted unless it shares a day with an interval admitted before
-it under the same key; a rejected request blocks nothing. The decisions are
-sequential only among requests that can overlap, so the work is split into
-*islands*: maximal runs of a key's intervals connected by overlaps, found
-with a running maximum of the end over the intervals sorted by start
-(computed slice by slice, so a busy key is not held by one task). Islands
-never interact, so each is folded independently in arrival order by a
-pandas scan over partitions sorted by island, which keeps the admitted
-intervals sorted and checks a request against its one possible neighbour by
-bisection. Islands are hash-partitioned, so a busy key's islands spread over
-many tasks; only one island's admitted intervals are held at a time.
+it under the same key; a rejected request blocks nothing. The requests are
+decided in stretches of the arrival order, each several times as long as all
+before it. The admitted intervals of a key are disjoint, so they are bounded by
+the calendar however many requests there are, and one join with the days they
+take decides nearly all of the next stretch.
+
+The rest can only meet one another. They are split into *islands*: maximal runs
+of a key's intervals connected by overlaps, found with a running maximum of the
+end over the intervals sorted by start (computed slice by slice, so a busy key
+is not held by one task). Islands never interact, so each is folded in arrival
+order by a pandas scan over partitions sorted by island, which keeps the
+admitted intervals sorted and checks a request against its one possible
+neighbour by bisection.
 """
 
 from __future__ import annotations
@@ -25,12 +28,14 @@ from pyspark.sql import functions as F
 from vitrina.operators.ordered import running_max_before
 
 OUTPUT_SCHEMA = "_id long, _reason string"
+GROWTH = 8
+STRETCHES = 6
 
 
 def _fold_sorted(n_keys: int):
-    """Fold every island of a partition sorted by (keys, island, prior first,
-    order, id). Arrow batches may cut an island; the admitted intervals are
-    carried across batches until the island changes."""
+    """Fold every island of a partition sorted by (keys, island, order, id).
+    Arrow batches may cut an island; the admitted intervals are carried across
+    batches until the island changes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
@@ -39,68 +44,91 @@ def _fold_sorted(n_keys: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            groups = list(zip(*[pdf[f"_k{i}"] for i in range(n_keys)], pdf["_island"]))
-            ids, reasons = [], []
-            for group, rid, s, e, block, prior in zip(
-                    groups, pdf["_id"], pdf["_s"], pdf["_e"], pdf["_block"], pdf["_prior"]):
+            groups = zip(*[pdf[f"_k{i}"] for i in range(n_keys)], pdf["_island"])
+            reasons = []
+            for group, s, e, block in zip(groups, pdf["_s"], pdf["_e"], pdf["_block"]):
                 if group != current:
                     current, starts, ends = group, [], []
-                s, e = int(s), int(e)
-                if not prior:
-                    i = bisect.bisect_right(starts, e) - 1
-                    if i >= 0 and ends[i] >= s:
-                        ids.append(rid)
-                        reasons.append("overlap")
-                        continue
-                    ids.append(rid)
-                    if isinstance(block, str):
-                        reasons.append(block)
-                        continue
+                at = bisect.bisect_right(starts, e)
+                if at and ends[at - 1] >= s:
+                    reasons.append("overlap")
+                elif isinstance(block, str):
+                    reasons.append(block)
+                else:
                     reasons.append(None)
-                pos = bisect.bisect_right(starts, s)
-                starts.insert(pos, s)
-                ends.insert(pos, e)
-            yield pd.DataFrame({"_id": pd.Series(ids, dtype="int64"),
-                                "_reason": pd.Series(reasons, dtype="object")})
+                    starts.insert(at, s)
+                    ends.insert(at, e)
+            yield pd.DataFrame({"_id": pdf["_id"], "_reason": pd.Series(reasons, dtype="object", index=pdf.index)})
 
     return run
 
 
-def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order_col: str,
-                    start: str, end: str, block: str | None = None,
-                    admitted: DataFrame | None = None) -> DataFrame:
-    """Decide each request: ``overlap``, the request's own ``block`` reason,
-    or NULL (admitted). Returns (``id_col``, ``reason``).
-
-    ``requests`` hold closed date intervals with start <= end. ``admitted``
-    (keys, id_col, start, end) are intervals admitted earlier, which every
-    request must respect.
-    """
-    day_s, day_e = F.unix_date(F.col(start)), F.unix_date(F.col(end))
-    blk = F.col(block) if block else F.lit(None).cast("string")
-    reqs = requests.select(*keys, F.col(id_col).alias("_id"), F.col(order_col).alias("_order"),
-                           day_s.alias("_s"), day_e.alias("_e"), blk.alias("_block"),
-                           F.lit(False).alias("_prior"))
-    if admitted is not None:
-        prior = admitted.select(*keys, F.col(id_col).alias("_id"), F.lit(None).cast("long").alias("_order"),
-                                F.unix_date(F.col(start)).alias("_s"), F.unix_date(F.col(end)).alias("_e"),
-                                F.lit(None).cast("string").alias("_block"), F.lit(True).alias("_prior"))
-        reqs = reqs.unionByName(prior)
+def _admit_among(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decide requests that meet no interval admitted before: (_id, _reason)."""
     # The reach of the earlier intervals is a running maximum within the key,
     # and an interval opens an island when it starts after that reach.
     # Island starts grow strictly, so the island of a row is the greatest
     # opening start up to and including it.
     order = ["_s", "_e", "_id"]
-    reached = running_max_before(reqs, order, "_e", "_reach", groups=keys)
+    reached = running_max_before(requests, order, "_e", "_reach", groups=keys)
     opens = F.col("_reach").isNull() | (F.col("_s") > F.col("_reach"))
     marked = reached.withColumn("_open", F.when(opens, F.col("_s")))
     islands = (running_max_before(marked, order, "_open", "_prev_open", groups=keys)
                .withColumn("_island", F.greatest("_open", "_prev_open")))
-    key_cols = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    sorted_islands = (islands.select(*key_cols, "_island", "_id", "_order", "_s", "_e", "_block", "_prior")
-                      .repartition(*[f"_k{i}" for i in range(len(keys))], "_island")
-                      .sortWithinPartitions(*[f"_k{i}" for i in range(len(keys))], "_island",
-                                            F.col("_prior").desc(), F.col("_order").asc_nulls_first(),
-                                            "_id"))
-    decided = sorted_islands.mapInPandas(_fold_sorted(len(keys)), OUTPUT_SCHEMA)
+    island = [*[f"_k{i}" for i in range(len(keys))], "_island"]
+    return (islands.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                           "_island", "_id", "_order", "_s", "_e", "_block")
+            .repartition(*island).sortWithinPartitions(*island, "_order", "_id")
+            .mapInPandas(_fold_sorted(len(keys)), OUTPUT_SCHEMA))
+
+
+def _with_last_taken(requests: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_taken``: the last day up to the request's end that an interval of
+    ``taken`` covers. The days looked up are bounded by keys x calendar."""
+    days = (taken.select(*keys, F.explode(F.sequence("_s", "_e")).alias("_e")).withColumn("_day", F.col("_e"))
+            .unionByName(requests.select(*keys, "_e").distinct().withColumn("_day", F.lit(None).cast("int"))))
+    so_far = Window.partitionBy(*keys).orderBy("_e").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    last = days.withColumn("_taken", F.max("_day").over(so_far)).drop("_day").distinct()
+    return requests.join(last, [*keys, "_e"], "left")
+
+
+def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order_col: str,
+                    start: str, end: str, block: str | None = None,
+                    admitted: DataFrame | None = None, first_stretch: int = 200_000) -> DataFrame:
+    """Decide each request: ``overlap``, the request's own ``block`` reason,
+    or NULL (admitted). Returns (``id_col``, ``reason``).
+
+    ``requests`` hold closed date intervals with start <= end. ``admitted``
+    (keys, id_col, start, end) are intervals admitted earlier, which every
+    request must respect. About ``first_stretch`` requests are decided at first;
+    the decisions are the same whatever it is.
+    """
+    days = [F.unix_date(F.col(start)).alias("_s"), F.unix_date(F.col(end)).alias("_e")]
+    blk = F.col(block) if block else F.lit(None).cast("string")
+    reqs = requests.select(*keys, F.col(id_col).alias("_id"), F.col(order_col).alias("_order"), *days,
+                           blk.alias("_block"))
+    taken = None if admitted is None else admitted.select(*keys, *days)
+    shares = [GROWTH ** -i for i in range(STRETCHES, 0, -1)]
+    total, cuts = reqs.agg(F.count(F.lit(1)), F.percentile_approx("_order", shares, 10 ** 7)).first()
+    cuts = [cut for cut, share in zip(cuts or [], shares) if total * share * GROWTH > first_stretch]
+    decided = None
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        stretch = reqs
+        if low is not None:
+            stretch = stretch.where(F.col("_order") > low)
+        if high is not None:
+            stretch = stretch.where(F.col("_order") <= high)
+        if taken is None:
+            decisions = _admit_among(stretch, keys)
+        else:
+            met = _with_last_taken(stretch, taken, keys).withColumn(
+                "_meets", F.coalesce(F.col("_taken") >= F.col("_s"), F.lit(False)))
+            decisions = (_admit_among(met.where(~F.col("_meets")).select(*reqs.columns), keys)
+                         .unionByName(met.where("_meets").select("_id", F.lit("overlap").alias("_reason"))))
+        if high is not None:
+            decisions = decisions.checkpoint()
+            new = (stretch.join(decisions.where(F.col("_reason").isNull()), "_id", "left_semi")
+                   .select(*keys, "_s", "_e"))
+            taken = (new if taken is None else taken.unionByName(new)).checkpoint()
+        decided = decisions if decided is None else decided.unionByName(decisions)
     return decided.select(F.col("_id").alias(id_col), F.col("_reason").alias("reason"))
