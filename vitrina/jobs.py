@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.plans import (audits, catalogue, events, history, ingest, intake, maintenance, movements, revenue,
-                           rules, staff, ticket_store, tickets)
+from vitrina.plans import (audits, catalogue, events, history, ingest, intake, maintenance, movements, placements,
+                           revenue, rules, staff, ticket_store, tickets)
 from vitrina.streaming import events as event_streams
 from vitrina.streaming import tickets as ticket_streams
 
@@ -40,6 +40,7 @@ _MODULES = {
     staff: ["staff_turnover_band", "staff_by_org_unit"],
     intake: ["register_org_units", "register_site_units", "append_stints", "onboard_employees",
              "register_collections"],
+    placements: ["register_movements"],
     maintenance: ["register_maintenance", "overdue_maintenance"],
     history: ["close_previous_periods", "renumber_positions", "consecutive_position_runs"],
     ingest: ["load_museum_tables"],
@@ -56,4 +57,5 @@ WRITING_JOBS = frozenset({
     "load_museum_tables", "merge_ticket_log", "issue_tickets_stream", "late_ticket_detection",
     "live_daily_revenue_stream", "register_events_stream", "register_org_units", "register_site_units",
     "append_stints", "onboard_employees", "register_collections", "register_maintenance",
+    "register_movements",
 })
