@@ -12,6 +12,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitrina.llm import (decontaminate, jaccard, language_model, lines, search, sharding, token_counts, toxicity,
@@ -157,6 +159,24 @@ def test_toxicity_is_learned(spark, empty):
     assert 0 <= toxicity.score_documents(spark.createDataFrame([(1, None)], "doc_id long, text string"), model).first().score < 0.5
 
 
+@pytest.mark.parametrize("toxic, clean, insults", [(400, 400, 40), (30, 1_500, 3)])
+def test_toxicity_of_varied_insults_and_of_a_rare_class_is_learned(toxic, clean, insults):
+    rnd = random.Random(5)
+    words = ["".join(rnd.choices("abcdefghilmnoprstu", k=rnd.randint(2, 8))) for _ in range(500)]
+    rude = ["".join(rnd.choices("jkqvwxyz", k=8)) for _ in range(insults)]  # made-up insults
+
+    def text(label):
+        made = rnd.choices(words, k=rnd.randint(10, 60))
+        if label:
+            made[rnd.randrange(len(made))] = rnd.choice(rude)
+        return " ".join(made)
+
+    labels = np.repeat([1, 0], [toxic, clean])
+    model = toxicity.train(pa.array([text(t) for t in labels]), labels, toxic / (toxic + clean))
+    assert (model.score(pa.array([text(1) for _ in range(200)])) >= 0.5).mean() >= 0.9
+    assert (model.score(pa.array([text(0) for _ in range(200)])) >= 0.5).mean() <= 0.05
+
+
 def test_benchmark_passages_are_found(spark, empty):
     rnd = random.Random(9)
     words = ["".join(rnd.choices("abcdefghij", k=rnd.randint(2, 9))) for _ in range(2_000)]

@@ -23,7 +23,6 @@ from vitrina.llm.words import byte_values, span_hashes, text_bytes, text_slices,
 BUCKETS = 1 << 18
 SIZES = (4, 5, 6)
 DIMENSIONS = 8
-MIN_SHARE = 0.02
 PASSAGE_WORDS = 60
 LEAST_SUBWORDS = 400
 TEXTS_AT_ONCE = 32
@@ -96,21 +95,23 @@ def train(texts: pa.Array, toxic: np.ndarray, toxic_share: float, epochs: int =
         buckets, first, _ = subwords(texts[at:at + TEXTS_AT_ONCE])
         for a, b in zip(first[:-1], first[1:]):
             documents.append((buckets[a:b].astype(np.int32), np.float32(1 / max(b - a, LEAST_SUBWORDS))))
-    # What few documents hold says more about these documents than about toxicity.
-    holders = np.zeros(BUCKETS, dtype=np.int64)
-    for ids, _ in documents:
-        holders[ids] += 1
-    common = holders >= max(3, MIN_SHARE * len(documents))
-    documents = [(ids[common[ids]], share) for ids, share in documents]
     random = np.random.default_rng(seed)
     order = random.permutation(len(documents))
+    order = order[np.argsort(toxic[order], kind="stable")]  # a quarter of each class is held back
     held, fitted = order[::4], np.delete(order, np.arange(0, len(order), 4))
-    embeddings = random.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32) * common[:, None]
+    # The rarer class is repeated until both weigh the same, or its words would hardly be learned.
+    classes = [fitted[toxic[fitted] == c] for c in (0, 1)]
+    evened = np.concatenate([np.resize(c, max(map(len, classes))) if len(c) else c for c in classes])
+    # Every subword of the fitted documents counts, however few hold it; _settle takes the noise off.
+    known = np.zeros(BUCKETS, dtype=bool)
+    for i in fitted:
+        known[documents[i][0]] = True
+    embeddings = random.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32) * known[:, None]
     softmax = random.normal(0, 10, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
     seen, seen_softmax, seen_bias = np.full_like(embeddings, 1e-6), np.full_like(softmax, 1e-3), np.full_like(bias, 1e-3)
     for _ in range(epochs):
-        for i in random.permutation(fitted):
+        for i in random.permutation(evened):
             ids, share = documents[i]
             rows = embeddings[ids]
             mean = share * rows.sum(axis=0)
