@@ -178,7 +178,8 @@ def test_issuing_and_admission_may_be_repeated(spark, sf001, tmp_path):
     evento, museo = read_table(spark, sf001, "evento"), read_table(spark, sf001, "museo")
     paths = str(tmp_path / "events"), str(tmp_path / "refused")
     whole = sorted(spark_rows(ev.event_decisions(evento.dropDuplicates(["id_evento"]), museo).select(*ev.DECISION_COLUMNS)))
-    middle = evento.agg({"id_evento": "avg"}).first()[0]
-    ev.register_events(evento.where(evento.id_evento <= middle), museo, *paths)
-    ev.register_events(evento.where(evento.id_evento > middle), museo, *paths)
+    for batch in ("id_evento <= 150", "id_evento > 150 AND id_evento <= 300", "id_evento > 300"):
+        ev.register_events(evento.where(batch), museo, *paths)
+    ids = [r.id_evento for p in paths for r in spark.read.parquet(p).select("id_evento").collect()]
+    assert len(ids) == len(set(ids)) == len(whole)
     assert sorted(spark_rows(ev.register_events(evento, museo, *paths))) == whole

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,12 +58,10 @@ def register_events(evento: DataFrame, museo: DataFrame, store_path: str,
     again = not known.isEmpty()
     if again:
         requests = requests.join(known, "id_evento", "left_anti").select(requests.columns)
-    decided = event_decisions(requests, museo, admitted if again else None).persist(StorageLevel.DISK_ONLY)
-    try:
-        decided.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(store_path)
-        decided.where(F.col("reason").isNotNull()).write.mode("append").parquet(rejects_path)
-    finally:
-        decided.unpersist()
+    # Fixed before the first append: decided again after it, a request would meet its own batch.
+    decided = event_decisions(requests, museo, admitted if again else None).checkpoint()
+    decided.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(store_path)
+    decided.where(F.col("reason").isNotNull()).write.mode("append").parquet(rejects_path)
     spark = evento.sparkSession
     admitted = spark.read.parquet(store_path).withColumn("reason", F.lit(None).cast("string"))
     decisions = (admitted.select(*DECISION_COLUMNS)
