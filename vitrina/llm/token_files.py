@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from vitrina.llm.sharding import balanced_ranges, range_of
 from vitrina.llm.tables import read_table, record_batch, stored
-from vitrina.llm.words import text_slices
+from vitrina.llm.words import mix, span_hashes, text_bytes, text_slices
 from vitrina.session import new_run_dir
 
 MAGIC = b"IDWORDS1"
@@ -39,6 +39,10 @@ RANGE_BYTES = 64 << 20
 MAX_RANGES = 20_000
 MAX_FILE_BYTES = 1 << 30
 NO_ID = -(2**63)
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+# First bytes that can't begin white space: a space before one of them always begins a new pre-token.
+_BEGINS_WORD = np.arange(256) > 0x20
+_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 _MANIFEST = pa.schema([("file", pa.string()), ("part", pa.int32()), ("roll", pa.int32()), ("documents", pa.int64()),
                        ("ids", pa.int64()), ("bytes", pa.int64())])
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
@@ -94,6 +98,81 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
+def _spread(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places first, first + 1, ... of every stretch in a row."""
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+class TextEncoder:
+    """Encodes whole texts with a byte-level tokenizer, every distinct part of them once.
+
+    Such tokenizers never join a word with the one before the space ahead of it, so
+    texts are cut there. Up to ``max_parts`` parts and their ids are kept for the
+    texts to come.
+    """
+
+    def __init__(self, tokenizer: str, end_id: int, max_parts: int = 2_000_000) -> None:
+        self.tokenizer, self.end_id, self.max_parts = Tokenizer.from_str(tokenizer), end_id, max_parts
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token has one character a byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.pool = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
+        self.first, self.length = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _ids(self, text: np.ndarray) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.tobytes().decode()], add_special_tokens=False)[0].ids, dtype=np.int64)
+
+    def _learn(self, hashes: np.ndarray, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode the given parts and keep their ids."""
+        if len(self.known) + len(hashes) > self.max_parts:
+            self._forget()
+        # Parts that begin with a space and a word stay apart when joined; others only begin texts.
+        joins = (end - start > 1) & (raw[start] == 0x20) & _BEGINS_WORD[raw[np.minimum(start + 1, len(raw) - 1)]]
+        size = (end - start)[joins]
+        together = self._ids(raw[_spread(start[joins], size)])
+        reached, wanted = np.cumsum(self.token_bytes[together]), np.cumsum(size)
+        stop = np.searchsorted(reached, wanted) + 1
+        if len(size) and (reached[stop - 1] != wanted).any():
+            raise ValueError("the tokenizer is not a byte-level one")
+        alone = [self._ids(raw[a:b]) for a, b in zip(start[~joins].tolist(), end[~joins].tolist())]
+        length = np.zeros(len(hashes), dtype=np.int64)
+        length[joins], length[~joins] = np.diff(stop, prepend=0), [len(ids) for ids in alone]
+        order = np.append(np.flatnonzero(joins), np.flatnonzero(~joins))
+        first = len(self.pool) + np.cumsum(length[order]) - length[order]
+        self.pool = np.concatenate([self.pool, together.astype(np.uint64), *[ids.astype(np.uint64) for ids in alone]])
+        known = np.append(self.known, hashes[order])
+        rank = np.argsort(known, kind="stable")
+        self.known = known[rank]
+        self.first, self.length = np.append(self.first, first)[rank], np.append(self.length, length[order])[rank]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each closed by the end id, and n + 1 offsets."""
+        raw, offsets = text_bytes(texts)
+        begins = np.zeros(len(raw), dtype=bool)
+        begins[:-1] = (raw[:-1] == 0x20) & _BEGINS_WORD[raw[1:]]
+        filled = offsets[1:] > offsets[:-1]
+        begins[offsets[1:][filled] - 1] = False  # a space that ends its text
+        begins[offsets[:-1][filled]] = True
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(raw))[:len(start)]
+        hashes, one, part = np.unique(span_hashes(_BYTE_VALUES[raw], start, end), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if len(self.known) + new.sum() > self.max_parts:
+            new[:] = True
+        if new.any():
+            self._learn(hashes[new], raw, start[one[new]], end[one[new]])
+        place = np.searchsorted(self.known, hashes)[part]
+        length = self.length[place]
+        stops = np.append(0, np.cumsum(length))[np.searchsorted(start, offsets)]
+        ids = np.insert(self.pool[_spread(self.first[place], length)], stops[1:], self.end_id)
+        return ids, stops + np.arange(len(stops))
+
+
 class _File:
     """A file being written under a temporary name."""
 
@@ -149,7 +228,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """Encode every text and write the ids below ``folder`` in order of doc_id; returns the manifest of the files.
 
     ``folder`` is a URI or absolute path that all executors share and must be new;
-    ``tokenizer`` is the text of a tokenizer file. ``end_id`` closes each document,
+    ``tokenizer`` is the text of a byte-level tokenizer's file. ``end_id`` closes each document,
     so null and empty texts have that id alone. The strings of special tokens count
     as ordinary text. Rows without a doc_id come first; repeated rows are written
     one by one. No documents give no files. Columns besides doc_id and text play
@@ -166,20 +245,19 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True
+        encoder = TextEncoder(tokenizer, end_id)
         store, path = fs.FileSystem.from_uri(folder)
         out = None
-        for batch in text_slices(batches, "text", 1 << 20):
-            encoded = encoder.encode_batch_fast(batch.column("text").to_pylist(), add_special_tokens=False)
-            for part, doc_id, text in zip(batch.column("part").to_pylist(), batch.column("doc_id").to_pylist(), encoded):
+        for batch in text_slices(batches, "text", 4 << 20):
+            ids, cuts = encoder.encode(batch.column("text"))
+            for i, (part, doc_id) in enumerate(zip(batch.column("part").to_pylist(), batch.column("doc_id").to_pylist())):
                 if out and (part != out.part or out.bytes >= max_file_bytes):
                     roll = out.roll + 1 if part == out.part else 0
                     yield out.close()
                     out = _File(store, path, part, roll)
                 elif not out:
                     out = _File(store, path, part, 0)
-                out.add(doc_id, np.array([*text.ids, end_id], dtype=np.uint64))
+                out.add(doc_id, ids[cuts[i]:cuts[i + 1]])
         if out:
             yield out.close()
 
