@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from vitrina.plans.placements import movement_decisions, run_register_movements
+from vitrina.plans.placements import extend_movement_history, movement_decisions, run_register_movements
 from vitrina.sources.specs import SPECS
 from vitrina.sources.tables import read_table
 
@@ -24,28 +24,35 @@ def collection(r):
     return r.id_museo_coleccion, r.id_estructura_org_coleccion, r.id_coleccion
 
 
-def place(items, new):
-    """Enter ``new`` ([position, turn, artwork]) into a list of such items."""
-    top = max((x[0] for x in items), default=None)
+def place(items, new, top):
+    """Enter ``new`` ([position, turn, artwork]) into a list of such items, the last at ``top``."""
     if top is not None and new[0] is not None and new[0] > top:
         new[0] = top + 1
+    if top is None and new[0] is None:
+        new[0] = 1
     p = new[0]
-    if any(x[0] == p and x[2] == new[2] for x in items):
-        own, at = {x[0]: x for x in items if x[2] == new[2]}, p
-        while at in own:
-            own[at][0] += 1
-            at += 1
+    if p is not None and any(x[0] == p and x[2] == new[2] for x in items):
+        end = p
+        while any(x[0] == end and x[2] == new[2] for x in items):
+            end += 1
         for x in items:
-            x[0] += x[0] >= p
+            if x[0] is not None and x[0] >= p:
+                x[0] += 1 + (x[0] < end and x[2] == new[2])
     items.append(new)
     items.sort(key=lambda x: (x[0] is None, x[0] or 0, x[1]))
     for i, x in enumerate(items, 1):
         x[0] = i
 
 
-def walk(rows, works, rooms, collections):
+def walk(rows, works, rooms, collections, history=()):
     """{key: (end, position, reason)} from entering the requests one by one."""
     stored, ends, lists, reasons = [], {}, {}, {}
+    first_work = lambda r: (r.id_obra, r.fecha_inicio, r.id_historico_obra_movimiento)
+    for r in sorted(set(history), key=first_work):
+        key = (r.id_obra, r.id_historico_obra_movimiento)
+        stored.append(r)
+        reasons[key], ends[key] = None, r.fecha_fin
+        lists.setdefault(r.id_museo_coleccion, []).append([r.orden_recomendado, key[::-1], r.id_obra, key])
     for r in sorted(set(rows), key=lambda r: (r.id_historico_obra_movimiento, r.id_obra)):
         key = (r.id_obra, r.id_historico_obra_movimiento)
         own = [s for s in stored if s.id_obra == r.id_obra]
@@ -63,11 +70,18 @@ def walk(rows, works, rooms, collections):
             (r.id_obra not in works or room(r) not in rooms or collection(r) not in collections, "orphan")]
         reasons[key] = next((code for broken, code in rules if broken), None)
         if reasons[key] is None:
-            if own:
-                ends[own[-1].id_obra, own[-1].id_historico_obra_movimiento] = r.fecha_inicio
+            items = lists.setdefault(r.id_museo_coleccion, [])
+            last = max((x[0] for x in items if x[0] is not None), default=None)
+            for s in own:
+                former = (s.id_obra, s.id_historico_obra_movimiento)
+                if s is not own[-1] and ends[former] is None:
+                    for x in lists[s.id_museo_coleccion]:
+                        x[0] = None if x[3] == former else x[0]
+                if s is own[-1] or ends[former] is None:
+                    ends[former] = r.fecha_inicio
             ends[key] = r.fecha_fin
             stored.append(r)
-            place(lists.setdefault(r.id_museo_coleccion, []), [r.orden_recomendado, len(stored), r.id_obra, key])
+            place(items, [r.orden_recomendado, key[::-1], r.id_obra, key], last)
     positions = {x[3]: x[0] for items in lists.values() for x in items}
     return {k: (ends.get(k), positions.get(k), reason) for k, reason in reasons.items()}
 
@@ -128,6 +142,34 @@ def test_equals_walk_where_everything_meets(spark, seed):
     assert outcome(movement_decisions(df.union(df.limit(5)), *tables)) == expected
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_batches_extend_a_stored_history(spark, tmp_path, seed):
+    """Two batches into a faulty history equal a walk; untouched museums keep their files."""
+    rng = random.Random(seed)
+    rows = {(work, move): {
+        "id_obra": work, "id_historico_obra_movimiento": move, "id_sala": rng.randint(1, 3),
+        "id_museo_coleccion": 7 if work == 50 else rng.randint(1, 2),
+        "fecha_inicio": D(2000, 1, 1) + dt.timedelta(move * 3 + rng.randint(0, 9)),
+        "destacada": rng.choice(["si", "si", "no", "Si"]), "orden_recomendado": rng.choice([None, 1, 1, 2, 3, 4, 9]),
+        "fecha_fin": rng.choice([None] * 6 + [D(2000, 2, 1)])}
+        for work, move in [(rng.choice([1, 2, 3, 4, 5, 6]), rng.randint(1, 60)) for _ in range(80)] + [(50, 3), (50, 4)]}
+    stored = {k: r for k, r in rows.items() if k[0] == 50 or rng.random() < 0.4}
+    later = [r for k, r in sorted(rows.items(), key=lambda x: x[0][::-1]) if k not in stored]
+    df, history = requests(spark, later), requests(spark, stored.values())
+    tables = parents(spark, df.union(history))
+    expected = walk(df.collect(), set(range(99)), {room(r) for r in df.union(history).collect()},
+                    {collection(r) for r in df.union(history).collect()}, history.collect())
+    paths = str(tmp_path / "store"), str(tmp_path / "rejects")
+    history.write.partitionBy("id_museo_coleccion").parquet(paths[0])
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "store/id_museo_coleccion=7").glob("*.parquet")}
+    half = later[len(later) // 2]["id_historico_obra_movimiento"]
+    extend_movement_history(df.where(df.id_historico_obra_movimiento < half), *tables, *paths)
+    for _ in range(2):  # a batch sent again changes nothing
+        got = extend_movement_history(df, *tables, *paths)
+    assert outcome(got) == expected
+    assert files == {f: f.stat().st_mtime_ns for f in (tmp_path / "store/id_museo_coleccion=7").glob("*.parquet")}
+
+
 @pytest.mark.parametrize("work,position,expected", [
     (3, 1, {1: 1, 3: 2, 2: 3}),      # behind the other artwork there
     (3, 99, {1: 1, 2: 2, 3: 3}),     # beyond the end

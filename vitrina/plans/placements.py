@@ -1,4 +1,4 @@
-"""Replaying artwork movements (placements) into an empty history.
+"""Replaying artwork movements (placements) into an empty history or a stored one.
 
 Requests enter one after another, by movement id and artwork. Whether one is
 admitted depends on those admitted before it: with the same id, of the same
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.checks import first_reason
 from vitrina.operators.positions import replay_positions
+from vitrina.operators.tables import replace_changed_partitions
 from vitrina.plans.common import MOVEMENT_KEY, write_decisions
 from vitrina.session import new_run_dir
 from vitrina.sources.specs import ACQUISITION_TYPES, FEATURED_FLAGS
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import read_or_empty, read_table
 
 ROOM = ["id_museo_sala", "id_estructura_fisica", "id_sala"]
 COLLECTION = ["id_museo_coleccion", "id_estructura_org_coleccion", "id_coleccion"]
@@ -25,20 +26,27 @@ MOVE_ID = "id_historico_obra_movimiento"
 OPEN_RULES = ["_reused", "_busy", "_late"]
 
 
+def _next_admitted(value: str | Column, which: Column) -> Column:
+    """``value`` of the artwork's next request among those that ``which`` chooses."""
+    # Read backwards, the last one seen is the next to come.
+    ahead = (Window.partitionBy("id_obra").orderBy("_stored", F.desc(MOVE_ID))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    return F.last(F.when(which & ~F.col("_stored"), value), ignorenulls=True).over(ahead)
+
+
 def _decide_certain(rows: DataFrame) -> DataFrame:
     """One pass: set each of ``OPEN_RULES`` to whether the request breaks it, or
     NULL while that is open, and ``_ok`` to whether it is admitted, or NULL."""
-    admitted, possible = F.col("_ok"), F.coalesce("_ok", F.lit(True))
+    admitted, possible, stored = F.col("_ok"), F.coalesce("_ok", F.lit(True)), F.col("_stored")
     start, turn = F.col("fecha_inicio"), F.struct(MOVE_ID, "id_obra")
     before = (Window.unboundedPreceding, -1)
-    same_id = Window.partitionBy(MOVE_ID).orderBy("id_obra").rowsBetween(*before)
-    same_work = Window.partitionBy("id_obra").orderBy(MOVE_ID).rowsBetween(*before)
-    # Read backwards, the last one seen is the next to come.
-    work_ahead = Window.partitionBy("id_obra").orderBy(F.desc(MOVE_ID)).rowsBetween(*before)
+    # Stored movements come before all requests.
+    same_id = Window.partitionBy(MOVE_ID).orderBy(F.desc("_stored"), "id_obra").rowsBetween(*before)
+    same_work = Window.partitionBy("id_obra").orderBy(F.desc("_stored"), MOVE_ID).rowsBetween(*before)
     featured = F.coalesce(F.col("destacada") == "si", F.lit(False))
-    # Requests that are not featured have no part in a room's order and are spread by artwork.
-    same_room = (Window.partitionBy(*ROOM, F.when(~featured, F.col("id_obra")))
-                 .orderBy(MOVE_ID, "id_obra").rowsBetween(*before))
+    # Movements that are not featured have no part in a room's order and are spread by artwork.
+    room = Window.partitionBy(*ROOM, F.when(~featured, F.col("id_obra")))
+    same_room = room.orderBy(MOVE_ID, "id_obra").rowsBetween(*before)
 
     def not_later(window) -> Column:
         def latest(which: Column) -> Column:
@@ -48,26 +56,41 @@ def _decide_certain(rows: DataFrame) -> DataFrame:
     def last(which: Column, value: Column, window) -> Column:
         return F.last(F.when(which, value), ignorenulls=True).over(window)
 
-    # A room has one featured artwork at most, the last one admitted to it, until
-    # that artwork's next movement.
-    holds = featured & F.col("fecha_fin").isNull()
+    def met_in_store(leaves: str) -> tuple[Column, Column]:
+        """The longest stay of a stored featured artwork in the room, and whether
+        another artwork than the request's stays until after its turn."""
+        stay = F.when(stored & featured & F.col("fecha_fin").isNull(), F.struct(
+            F.isnull(leaves).alias("stays"), F.col(leaves).alias("until"), F.col("id_obra").alias("id_obra")))
+        longest = F.max(stay).over(room)
+        # The longest stay of any artwork but that one.
+        second = F.max(F.when(F.col("id_obra") != F.col(f"{leaves}_longest.id_obra"), stay)).over(room)
+        other = F.when(F.col(f"{leaves}_longest.id_obra") != F.col("id_obra"), F.col(f"{leaves}_longest")).otherwise(second)
+        return longest, other["stays"] | (other["until"] > turn)
+
+    # Of the requests, a room has one featured artwork at most, the last one admitted
+    # to it, until that artwork's next movement; stored ones may be several.
+    holds = featured & F.col("fecha_fin").isNull() & ~stored
     holder = F.struct(turn.alias("turn"), "id_obra", "_leaves", "_may_leave")
     other = F.col("_holder.id_obra") != F.col("id_obra")
     stays = other & F.coalesce(F.col("_holder._may_leave") > turn, F.lit(True))
     may_stay = other & F.coalesce(F.col("_holder._leaves") > turn, F.lit(True))
     waiting = F.col("_waiting").isNotNull() & F.coalesce(F.col("_waiting") > F.col("_holder.turn"), F.lit(True))
     return (rows.withColumn("_reused", not_later(same_id))
-            .withColumns({"_late": not_later(same_work), "_leaves": last(admitted, turn, work_ahead),
-                          "_may_leave": last(possible, turn, work_ahead)})
+            .withColumns({"_late": not_later(same_work), "_leaves": _next_admitted(turn, admitted),
+                          "_may_leave": _next_admitted(turn, possible)})
+            .withColumns({f"{c}_longest": met_in_store(c)[0] for c in ("_leaves", "_may_leave")})
+            .withColumns({f"{c}_met": F.coalesce(met_in_store(c)[1], F.lit(False)) for c in ("_leaves", "_may_leave")})
             .withColumns({"_holder": last(holds & admitted, holder, same_room),
                           "_waiting": last(holds & admitted.isNull(), turn, same_room)})
-            .withColumn("_busy", F.when(~featured, False).when(stays, True).when(may_stay | waiting, None)
-                        .otherwise(False))
+            .withColumn("_busy", F.when(~featured, False).when(stays | F.col("_may_leave_met"), True)
+                        .when(may_stay | waiting | F.col("_leaves_met"), None).otherwise(False))
+            .withColumns({rule: F.when(~stored, F.col(rule)).otherwise(False) for rule in OPEN_RULES})
             .withColumn("_ok", F.coalesce("_ok", ~(F.col("_reused") | F.col("_busy") | F.col("_late"))))
-            .drop("_leaves", "_may_leave", "_holder", "_waiting"))
+            .select(*rows.columns, *[rule for rule in OPEN_RULES if rule not in rows.columns]))
 
 
-def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, coleccion: DataFrame) -> DataFrame:
+def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, coleccion: DataFrame,
+                       history: DataFrame | None = None) -> DataFrame:
     """Movements with the first rule each breaks as ``reason``, and the end and
     position that each admitted one has once all are in.
 
@@ -78,6 +101,11 @@ def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, co
     artwork starts no earlier), ``null_value``, ``bad_value``, ``orphan``
     (unknown artwork, room or collection). An admitted movement ends the
     artwork's one before it. Copies of a movement count once.
+
+    ``history`` holds movements stored before, taken as they are. The first
+    admitted request of an artwork ends its latest stored movement and all open
+    ones; of these, all but the latest lose their position. Stored movements are
+    returned too, with ``_stored`` set and no reason.
     """
     def known(table: DataFrame, theirs: list[str], ours: list[str], mark: str) -> DataFrame:
         return table.select(*[F.col(a).alias(b) for a, b in zip(theirs, ours)], F.lit(True).alias(mark)).distinct()
@@ -95,7 +123,10 @@ def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, co
             .join(room_known, ROOM, "left").join(collection_known, COLLECTION, "left")
             .withColumn("_content", content)
             .withColumn("_ok", F.when(closed_position | bad_dates | F.col("_content").isNotNull(), False))
-            .drop("_work", "_room", "_collection"))
+            .drop("_work", "_room", "_collection").withColumn("_stored", F.lit(False)))
+    if history is not None:
+        rows = rows.unionByName(history.select(requests.columns).withColumns(
+            {"_content": F.lit(None).cast("string"), "_ok": F.lit(True), "_stored": F.lit(True)}))
     undecided = F.greatest(*[F.isnull(rule) for rule in OPEN_RULES])
     while True:
         rows = _decide_certain(rows).checkpoint()
@@ -104,16 +135,45 @@ def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, co
     reason = first_reason((F.col("_reused"), "reused_id_not_later"), (F.col("_busy"), "room_has_featured"),
                           (closed_position, "position_on_closed"), (bad_dates, "bad_date_order"),
                           (F.col("_late"), "start_not_after_latest"))
-    ahead = Window.partitionBy("id_obra").orderBy(F.desc(MOVE_ID)).rowsBetween(Window.unboundedPreceding, -1)
-    following = F.last(F.when(F.col("_ok"), F.col("fecha_inicio")), ignorenulls=True).over(ahead)
-    placed = replay_positions(rows.where("_ok"), "id_museo_coleccion", [MOVE_ID, "id_obra"], "id_obra",
-                              "orden_recomendado", "_placed")
-    return (rows.withColumn("reason", F.coalesce(reason, "_content")).withColumn("_following", following)
-            .withColumn("fecha_fin", F.when(F.col("_ok"), F.coalesce("_following", "fecha_fin"))
-                        .otherwise(F.col("fecha_fin")))
-            .join(placed, MOVEMENT_KEY, "left")
-            .withColumn("orden_recomendado", F.coalesce("_placed", "orden_recomendado"))
-            .select(*requests.columns, "reason"))
+    stored, admitted = F.col("_stored"), F.col("_ok")
+    own = F.struct("fecha_inicio", MOVE_ID)
+    latest = own == F.max(F.when(stored, own)).over(Window.partitionBy("id_obra"))
+    is_open = F.col("fecha_fin").isNull()
+    rows = rows.withColumns({
+        "_next": _next_admitted(F.struct(MOVE_ID, "fecha_inicio"), admitted), "_latest": latest & stored,
+        "reason": F.when(~stored, F.coalesce(reason, "_content"))})
+    rows = rows.withColumn("_lost", F.when(stored & is_open & ~F.col("_latest"), F.col(f"_next.{MOVE_ID}")))
+    placed = replay_positions(rows.where("_ok").withColumn("_lost_work", F.col("id_obra")), "id_museo_coleccion",
+                              [MOVE_ID, "id_obra"], "id_obra", "orden_recomendado", "_placed", "_stored",
+                              ["_lost", "_lost_work"])
+    ends = admitted & (~stored | is_open | F.col("_latest"))
+    return (rows.join(placed, MOVEMENT_KEY, "left")
+            .withColumn("fecha_fin", F.when(ends, F.coalesce("_next.fecha_inicio", "fecha_fin")).otherwise(F.col("fecha_fin")))
+            .withColumn("orden_recomendado", F.when(admitted, F.col("_placed")).otherwise(F.col("orden_recomendado")))
+            .select(*requests.columns, "reason", *(["_stored"] if history is not None else [])))
+
+
+def extend_movement_history(requests: DataFrame, obra: DataFrame, sala: DataFrame, coleccion: DataFrame,
+                            store_path: str, rejects_path: str) -> DataFrame:
+    """Admit a batch of movements into the history at ``store_path``.
+
+    The history is a Parquet table partitioned by ``id_museo_coleccion``. Only the
+    museums that gain, close or renumber a movement are written again; rejected
+    requests are appended to ``rejects_path`` with their reason. Requests that
+    either table holds keep their outcome, so a batch may be repeated. Returns
+    the whole history and the rejected requests, with ``reason``.
+    """
+    spark = requests.sparkSession
+    history = spark.read.schema(requests.schema).parquet(store_path)
+    refused = read_or_empty(spark, rejects_path, ", ".join(f"{c} long" for c in MOVEMENT_KEY))
+    known = history.select(MOVEMENT_KEY).union(refused.select(MOVEMENT_KEY))
+    new = requests.join(known, MOVEMENT_KEY, "left_anti").select(requests.columns)
+    decided = movement_decisions(new, obra, sala, coleccion, history).checkpoint()
+    decided.where("reason IS NOT NULL").drop("_stored").write.mode("append").parquet(rejects_path)
+    replace_changed_partitions(decided.where("reason IS NULL").drop("reason", "_stored"), history, store_path,
+                               "id_museo_coleccion")
+    return (spark.read.schema(requests.schema).parquet(store_path).withColumn("reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(rejects_path)))
 
 
 def run_register_movements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
