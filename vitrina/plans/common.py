@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.history import latest_per_key
+from vitrina.operators.tables import replace_changed_partitions
+from vitrina.sources.tables import read_or_empty
 
 MOVEMENT_KEY = ["id_obra", "id_historico_obra_movimiento"]
 
@@ -54,3 +58,25 @@ def write_decisions(decided: DataFrame, store_path: str, rejects_path: str) -> D
     decided.where(F.col("reason").isNull()).drop("reason").write.parquet(store_path)
     decided.where(F.col("reason").isNotNull()).write.parquet(rejects_path)
     return decided
+
+
+def extend_history(requests: DataFrame, decide: Callable[[DataFrame, DataFrame], DataFrame], keys: Sequence[str],
+                   store_path: str, rejects_path: str, partition: str) -> DataFrame:
+    """Admit a batch of requests into the history stored at ``store_path``, a table partitioned by ``partition``.
+
+    ``decide`` takes the new requests and the history and returns the history as it
+    is then, marked ``_stored``, and the requests with their ``reason``. Rejected
+    ones are appended to ``rejects_path``; partitions without a change keep their
+    files. Requests that either table holds keep their outcome, so a batch may be
+    repeated. Returns the history and all rejected requests, with ``reason``.
+    """
+    spark = requests.sparkSession
+    history = spark.read.schema(requests.schema).parquet(store_path)
+    refused = read_or_empty(spark, rejects_path, ", ".join(f"{c} long" for c in keys))
+    new = requests.join(history.select(*keys).union(refused.select(*keys)), list(keys), "left_anti").select(requests.columns)
+    decided = decide(new, history).checkpoint()
+    # Rejected requests change nothing, so a run that ends here may start again.
+    decided.where("reason IS NOT NULL").drop("_stored").write.mode("append").parquet(rejects_path)
+    replace_changed_partitions(decided.where("reason IS NULL").drop("reason", "_stored"), history, store_path, partition)
+    return (spark.read.schema(requests.schema).parquet(store_path).withColumn("reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(rejects_path)))

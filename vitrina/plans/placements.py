@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.checks import first_reason
 from vitrina.operators.positions import replay_positions
-from vitrina.operators.tables import replace_changed_partitions
-from vitrina.plans.common import MOVEMENT_KEY, write_decisions
+from vitrina.plans.common import MOVEMENT_KEY, extend_history, write_decisions
 from vitrina.session import new_run_dir
 from vitrina.sources.specs import ACQUISITION_TYPES, FEATURED_FLAGS
-from vitrina.sources.tables import read_or_empty, read_table
+from vitrina.sources.tables import read_table
 
 ROOM = ["id_museo_sala", "id_estructura_fisica", "id_sala"]
 COLLECTION = ["id_museo_coleccion", "id_estructura_org_coleccion", "id_coleccion"]
@@ -157,23 +156,11 @@ def extend_movement_history(requests: DataFrame, obra: DataFrame, sala: DataFram
                             store_path: str, rejects_path: str) -> DataFrame:
     """Admit a batch of movements into the history at ``store_path``.
 
-    The history is a Parquet table partitioned by ``id_museo_coleccion``. Only the
-    museums that gain, close or renumber a movement are written again; rejected
-    requests are appended to ``rejects_path`` with their reason. Requests that
-    either table holds keep their outcome, so a batch may be repeated. Returns
-    the whole history and the rejected requests, with ``reason``.
+    The history is partitioned by ``id_museo_coleccion``; only the museums that gain,
+    close or renumber a movement are written again (see ``extend_history``).
     """
-    spark = requests.sparkSession
-    history = spark.read.schema(requests.schema).parquet(store_path)
-    refused = read_or_empty(spark, rejects_path, ", ".join(f"{c} long" for c in MOVEMENT_KEY))
-    known = history.select(MOVEMENT_KEY).union(refused.select(MOVEMENT_KEY))
-    new = requests.join(known, MOVEMENT_KEY, "left_anti").select(requests.columns)
-    decided = movement_decisions(new, obra, sala, coleccion, history).checkpoint()
-    decided.where("reason IS NOT NULL").drop("_stored").write.mode("append").parquet(rejects_path)
-    replace_changed_partitions(decided.where("reason IS NULL").drop("reason", "_stored"), history, store_path,
-                               "id_museo_coleccion")
-    return (spark.read.schema(requests.schema).parquet(store_path).withColumn("reason", F.lit(None).cast("string"))
-            .unionByName(spark.read.parquet(rejects_path)))
+    return extend_history(requests, lambda new, history: movement_decisions(new, obra, sala, coleccion, history),
+                          MOVEMENT_KEY, store_path, rejects_path, "id_museo_coleccion")
 
 
 def run_register_movements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
