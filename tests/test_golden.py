@@ -110,24 +110,24 @@ def test_completed_years(spark):
 
 
 
-@pytest.mark.parametrize("first_stretch", [30, 200_000])
-def test_admission_equals_one_request_at_a_time(spark, first_stretch):
+@pytest.mark.parametrize("in_date_order", [False, True])
+def test_admission_equals_one_request_at_a_time(spark, in_date_order):
     import random
     rnd = random.Random(3)
     rows = []
     for i in range(1500):
-        start = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randrange(300))
-        rows.append((1 if i % 5 else 2, i, start, start + dt.timedelta(days=rnd.randrange(1, 20))))
+        start = dt.date(2024, 1, 1) + dt.timedelta(days=i // 5 if in_date_order else rnd.randrange(300))
+        rows.append((1 if i % 5 else 2, i, start, start + dt.timedelta(days=rnd.randrange(1, 20)),
+                     "too_long" if rnd.random() < 0.3 else None))
     reqs = spark.createDataFrame(rows, "id_museo long, id_evento long, fecha_inicio_evento date, "
-                                 "fecha_fin_evento date")
+                                 "fecha_fin_evento date, block string")
     got = {r.id_evento: r.reason for r in admit_intervals(
-        reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento",
-        first_stretch=first_stretch).collect()}
+        reqs, ["id_museo"], "id_evento", "id_evento", "fecha_inicio_evento", "fecha_fin_evento", "block").collect()}
     taken, want = [], {}
-    for museum, event, start, end in rows:
+    for museum, event, start, end, block in rows:
         clash = any(m == museum and s <= end and start <= e for m, s, e in taken)
-        want[event] = "overlap" if clash else None
-        if not clash:
+        want[event] = "overlap" if clash else block
+        if want[event] is None:
             taken.append((museum, start, end))
     assert got == want
 

@@ -1,134 +1,73 @@
 """Greedy admission of intervals in arrival order.
 
 A request is admitted unless it shares a day with an interval admitted before
-it under the same key; a rejected request blocks nothing. The requests are
-decided in stretches of the arrival order, each several times as long as all
-before it. The admitted intervals of a key are disjoint, so they are bounded by
-the calendar however many requests there are, and one join with the days they
-take decides nearly all of the next stretch.
-
-The rest can only meet one another. They are split into *islands*: maximal runs
-of a key's intervals connected by overlaps, found with a running maximum of the
-end over the intervals sorted by start (computed slice by slice, so a busy key
-is not held by one task). Islands never interact, so each is folded in arrival
-order by a pandas scan over partitions sorted by island, which keeps the
-admitted intervals sorted and checks a request against its one possible
-neighbour by bisection.
+it under the same key; a rejected request blocks nothing. Of the requests for
+the same days only the first one without a reason against it can be admitted:
+once it is decided, either it or what stands in its way meets all later ones.
+So the requests are first reduced, with map-side combining, to the distinct
+intervals of each key. Their number is bounded by the calendar, however many
+requests there are and in whatever order they arrive. One task walks through the
+intervals of a key and keeps the admitted ones sorted; a join then gives every
+request its answer.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.operators.ordered import running_max_before
-
-OUTPUT_SCHEMA = "_id long, _reason string"
-GROWTH = 8
-STRETCHES = 6
-
-
-def _fold_sorted(n_keys: int):
-    """Fold every island of a partition sorted by (keys, island, order, id).
-    Arrow batches may cut an island; the admitted intervals are carried across
-    batches until the island changes."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        starts: list[int] = []
-        ends: list[int] = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = zip(*[pdf[f"_k{i}"] for i in range(n_keys)], pdf["_island"])
-            reasons = []
-            for group, s, e, block in zip(groups, pdf["_s"], pdf["_e"], pdf["_block"]):
-                if group != current:
-                    current, starts, ends = group, [], []
-                at = bisect.bisect_right(starts, e)
-                if at and ends[at - 1] >= s:
-                    reasons.append("overlap")
-                elif isinstance(block, str):
-                    reasons.append(block)
-                else:
-                    reasons.append(None)
-                    starts.insert(at, s)
-                    ends.insert(at, e)
-            yield pd.DataFrame({"_id": pdf["_id"], "_reason": pd.Series(reasons, dtype="object", index=pdf.index)})
-
-    return run
-
-
-def _admit_among(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Decide requests that meet no interval admitted before: (_id, _reason)."""
-    # The reach of the earlier intervals is a running maximum within the key,
-    # and an interval opens an island when it starts after that reach.
-    # Island starts grow strictly, so the island of a row is the greatest
-    # opening start up to and including it.
-    order = ["_s", "_e", "_id"]
-    reached = running_max_before(requests, order, "_e", "_reach", groups=keys)
-    opens = F.col("_reach").isNull() | (F.col("_s") > F.col("_reach"))
-    marked = reached.withColumn("_open", F.when(opens, F.col("_s")))
-    islands = (running_max_before(marked, order, "_open", "_prev_open", groups=keys)
-               .withColumn("_island", F.greatest("_open", "_prev_open")))
-    island = [*[f"_k{i}" for i in range(len(keys))], "_island"]
-    return (islands.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                           "_island", "_id", "_order", "_s", "_e", "_block")
-            .repartition(*island).sortWithinPartitions(*island, "_order", "_id")
-            .mapInPandas(_fold_sorted(len(keys)), OUTPUT_SCHEMA))
-
 
-def _with_last_taken(requests: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_taken``: the last day up to the request's end that an interval of
-    ``taken`` covers. The days looked up are bounded by keys x calendar."""
-    days = (taken.select(*keys, F.explode(F.sequence("_s", "_e")).alias("_e")).withColumn("_day", F.col("_e"))
-            .unionByName(requests.select(*keys, "_e").distinct().withColumn("_day", F.lit(None).cast("int"))))
-    so_far = Window.partitionBy(*keys).orderBy("_e").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    last = days.withColumn("_taken", F.max("_day").over(so_far)).drop("_day").distinct()
-    return requests.join(last, [*keys, "_e"], "left")
+def _decide_intervals(intervals: pa.Table) -> pa.Table:
+    """The distinct intervals of one key, with the request ``_met`` from which on
+    others find the days taken. ``_first`` is the turn of the first request that can
+    be admitted, NULL if none can; intervals admitted before all requests are
+    marked ``_earlier``."""
+    spans = list(zip(intervals["_s"].to_pylist(), intervals["_e"].to_pylist()))
+    firsts = [f and (f["order"], f["id"]) for f in intervals["_first"].to_pylist()]
+    earlier = intervals["_earlier"].to_pylist()
+    admitted = sorted((s, e, (float("-inf"),)) for (s, e), before in zip(spans, earlier) if before)
+    starts, ends, turns = ([x[i] for x in admitted] for i in range(3))
+    for turn, (s, e) in sorted((f, span) for f, span, before in zip(firsts, spans, earlier) if f and not before):
+        at = bisect_right(starts, e)
+        if not at or ends[at - 1] < s:
+            starts.insert(at, s)
+            ends.insert(at, e)
+            turns.insert(at, turn)
+    met = [min(turns[bisect_left(ends, s):bisect_right(starts, e)], default=None) for s, e in spans]
+    before = [m is not None and len(m) == 1 for m in met]
+    return (intervals.drop_columns(["_first", "_earlier"])
+            .append_column("_before_all", pa.array(before, pa.bool_()))
+            .append_column("_met_order", pa.array([None if b or m is None else m[0] for m, b in zip(met, before)], pa.int64()))
+            .append_column("_met_id", pa.array([None if b or m is None else m[1] for m, b in zip(met, before)], pa.int64())))
 
 
 def admit_intervals(requests: DataFrame, keys: Sequence[str], id_col: str, order_col: str,
                     start: str, end: str, block: str | None = None,
-                    admitted: DataFrame | None = None, first_stretch: int = 200_000) -> DataFrame:
+                    admitted: DataFrame | None = None) -> DataFrame:
     """Decide each request: ``overlap``, the request's own ``block`` reason,
     or NULL (admitted). Returns (``id_col``, ``reason``).
 
-    ``requests`` hold closed date intervals with start <= end. ``admitted``
-    (keys, id_col, start, end) are intervals admitted earlier, which every
-    request must respect. About ``first_stretch`` requests are decided at first;
-    the decisions are the same whatever it is.
+    ``requests`` hold closed date intervals with start <= end; ids and orders are
+    longs. ``admitted`` (keys, start, end) are disjoint intervals admitted earlier,
+    which every request must respect.
     """
+    keys = list(keys)
     days = [F.unix_date(F.col(start)).alias("_s"), F.unix_date(F.col(end)).alias("_e")]
-    blk = F.col(block) if block else F.lit(None).cast("string")
-    reqs = requests.select(*keys, F.col(id_col).alias("_id"), F.col(order_col).alias("_order"), *days,
-                           blk.alias("_block"))
-    taken = None if admitted is None else admitted.select(*keys, *days)
-    shares = [GROWTH ** -i for i in range(STRETCHES, 0, -1)]
-    total, cuts = reqs.agg(F.count(F.lit(1)), F.percentile_approx("_order", shares, 10 ** 7)).first()
-    cuts = [cut for cut, share in zip(cuts or [], shares) if total * share * GROWTH > first_stretch]
-    decided = None
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        stretch = reqs
-        if low is not None:
-            stretch = stretch.where(F.col("_order") > low)
-        if high is not None:
-            stretch = stretch.where(F.col("_order") <= high)
-        if taken is None:
-            decisions = _admit_among(stretch, keys)
-        else:
-            met = _with_last_taken(stretch, taken, keys).withColumn(
-                "_meets", F.coalesce(F.col("_taken") >= F.col("_s"), F.lit(False)))
-            decisions = (_admit_among(met.where(~F.col("_meets")).select(*reqs.columns), keys)
-                         .unionByName(met.where("_meets").select("_id", F.lit("overlap").alias("_reason"))))
-        if high is not None:
-            decisions = decisions.checkpoint()
-            new = (stretch.join(decisions.where(F.col("_reason").isNull()), "_id", "left_semi")
-                   .select(*keys, "_s", "_e"))
-            taken = (new if taken is None else taken.unionByName(new)).checkpoint()
-        decided = decisions if decided is None else decided.unionByName(decisions)
-    return decided.select(F.col("_id").alias(id_col), F.col("_reason").alias("reason"))
+    reqs = requests.select(*keys, F.col(id_col).cast("long").alias("_id"), F.col(order_col).cast("long").alias("_order"),
+                           *days, (F.col(block) if block else F.lit(None).cast("string")).alias("_block"))
+    turn = F.struct(F.col("_order").alias("order"), F.col("_id").alias("id"))
+    asked = reqs.select(*keys, "_s", "_e", F.when(F.col("_block").isNull(), turn).alias("_first"), F.lit(False).alias("_earlier"))
+    if admitted is not None:
+        asked = asked.unionByName(admitted.select(*keys, *days, F.lit(True).alias("_earlier")), allowMissingColumns=True)
+    intervals = asked.groupBy(*keys, "_s", "_e").agg(F.min("_first").alias("_first"), F.max("_earlier").alias("_earlier"))
+    types = {f.name: f.dataType.simpleString() for f in intervals.schema}
+    schema = ", ".join([*(f"`{c}` {types[c]}" for c in [*keys, "_s", "_e"]), "_before_all boolean", "_met_order long", "_met_id long"])
+    decided = intervals.groupBy(*keys).applyInArrow(_decide_intervals, schema)
+    met = F.struct(F.col("_met_order").alias("order"), F.col("_met_id").alias("id"))
+    overlaps = F.col("_before_all") | (F.col("_met_order").isNotNull() & (met < turn))
+    return (reqs.join(decided, [*keys, "_s", "_e"])
+            .select(F.col("_id").alias(id_col), F.when(overlaps, F.lit("overlap")).otherwise(F.col("_block")).alias("reason")))
