@@ -197,6 +197,29 @@ def test_benchmark_passages_are_found(spark, empty):
     assert decontaminate.benchmark_passages(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 12, 23, 45, 400, 2_000, 10_000])
+def test_edited_passages_of_any_length_are_found(size):
+    """With a tenth of the item edited, no word of the item's own alphabet being near it otherwise."""
+    rnd = random.Random(size)
+
+    def prose(length, letters):
+        made = ""
+        while len(made) < length:
+            made += "".join(rnd.choices(letters, k=rnd.randint(2, 9))) + " "
+        return made[:length - 1] + letters[0]
+
+    items, texts = [prose(size, "abcdefghijk") for _ in range(12)], []
+    for item in items * 4:
+        edited = list(item)
+        for _ in range(size // 10):
+            at, kind = rnd.randrange(len(edited)), rnd.randrange(3)
+            edited[at:at + (kind != 0)] = [] if kind == 2 else ["z"]
+        texts.append(prose(300, "nopqrst") + " " + "".join(edited) + " " + prose(300, "nopqrst"))
+    index = decontaminate.BenchmarkIndex(np.arange(12), pa.array(items), 0.1, 0.99)
+    found = {(text, item) for text, item, _ in index.find(pa.array([*texts, prose(5_000, "nopqrst"), "", None]))}
+    assert sum((i, i % 12) in found for i in range(48)) >= 47 and max(text for text, _ in found) < 48
+
+
 def test_language_model(documents, texts, empty):
     from pyspark.sql import functions as F
 

@@ -7,6 +7,10 @@ repeated locality-sensitive hashing, with as many repeats as a trial on edited
 copies of the items needs for the recall asked for. What shares a key is
 verified by its exact edit distance. Windows are laid only where the text holds
 as many unedited parts of an item as every passage within the distance must.
+
+Long items are searched by stretches of up to ``STRETCH_BYTES``: the edits of a
+passage can't exceed their share in all of them, and short walks stay in step.
+Items too short for that filter are found by the intact parts alone.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from vitrina.llm.words import lower_bytes, text_bytes, text_slices
 
 SEED_BYTES = 8
 SAMPLED_PLACES = 4
+STRETCH_BYTES = 400
 MOST_REPEATS = 128
 REPEATS_PER_WALK = 8
 ITEMS_PER_PASS = 20_000
@@ -58,14 +63,64 @@ def edit_distance_within(item: bytes, text: bytes, most: int) -> int | None:
     return best if best <= most else None
 
 
+class _BriefItems:
+    """Items of which one of ``edits + 1`` parts of up to 8 bytes must be left intact.
+
+    Items that allow no edit must stand in the text as whole words.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes, int]]) -> None:
+        self.items = items
+        parts: dict[int, list[tuple[int, int, int]]] = {}
+        for n, (_, item, edits) in enumerate(items):
+            size = min(len(item) // (edits + 1), SEED_BYTES)
+            for at in range(0, size * (edits + 1), size):
+                parts.setdefault(size, []).append((int.from_bytes(item[at:at + size], "little"), n, at))
+        self.parts = {size: [np.array(c, dtype=t) for c, t in zip(zip(*sorted(p)), (np.uint64, np.int64, np.int64))]
+                      for size, p in parts.items()}
+
+    def find(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        if not self.items or not len(raw):
+            return
+        grams = np.ndarray((len(raw),), dtype="<u8", buffer=raw.tobytes() + bytes(SEED_BYTES), strides=(1,))
+        found: dict[tuple[int, int], int] = {}
+        for size, (values, numbers, places) in self.parts.items():
+            here = grams & np.uint64((1 << 8 * size) - 1)
+            first, last = (np.searchsorted(values, here, side=s) for s in ("left", "right"))
+            for at in np.flatnonzero(last > first).tolist():
+                text = int(np.searchsorted(offsets, at, side="right")) - 1
+                for part in range(first[at], last[at]):
+                    (i, item, edits), start = self.items[numbers[part]], at - int(places[part])
+                    low, high = int(offsets[text]), int(offsets[text + 1])
+                    if found.get((text, i)) == 0:
+                        continue
+                    if edits:
+                        distance = edit_distance_within(item, raw[max(start - edits, low):min(start + len(item) + edits, high)].tobytes(), edits)
+                    else:
+                        around = b" " * (start == low) + raw[max(start - 1, low):min(start + len(item) + 1, high)].tobytes() + b" "
+                        distance = 0 if around.startswith(b" " + item + b" ") else None
+                    if distance is not None:
+                        found[text, i] = min(distance, found.get((text, i), distance))
+        for (text, i), distance in found.items():
+            yield text, i, distance
+
+
 class BenchmarkIndex:
     """Items, the parts of them that must survive, and their keys in every repeat."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, most_edits: float, recall: float, seed: int = 5):
         raw, offsets = plain_bytes(texts)
         spelled = [raw[a:b].tobytes().strip() for a, b in zip(offsets[:-1], offsets[1:])]
-        usable = [i for i, x in enumerate(spelled) if len(x) >= SEED_BYTES]
-        self.ids, self.items = ids[usable], [spelled[i] for i in usable]
+        self.ids, self.whole = ids, spelled
+        self.whole_edits = [int(len(x) * most_edits) for x in spelled]
+        brief = [0 < len(x) < SEED_BYTES * (edits + 1) for x, edits in zip(spelled, self.whole_edits)]
+        self.brief = _BriefItems([(i, x, self.whole_edits[i]) for i, x in enumerate(spelled) if brief[i]])
+        cuts = {i: np.linspace(0, len(x), -(-len(x) // STRETCH_BYTES) + 1).astype(np.int64).tolist()
+                for i, x in enumerate(spelled) if x and not brief[i]}
+        self.item_of = np.array([i for i, at in cuts.items() for _ in at[1:]], dtype=np.int64)
+        self.begins = np.array([a for at in cuts.values() for a in at[:-1]], dtype=np.int64)
+        # From here on, an item is a stretch of one.
+        self.items = [spelled[i][a:b] for i, at in cuts.items() for a, b in zip(at, at[1:])]
         self.lengths = np.array([len(x) for x in self.items], dtype=np.int64)
         # An edit spoils one of the separate parts, so at least parts - edits of them survive.
         parts = self.lengths // SEED_BYTES
@@ -123,6 +178,7 @@ class BenchmarkIndex:
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """(text, item, edit distance) of all items in the texts."""
         raw, offsets = plain_bytes(texts)
+        yield from self.brief.find(raw, offsets)
         if len(raw) < SEED_BYTES or not self.items:
             return
         grams = np.ndarray((len(raw) - SEED_BYTES + 1,), dtype="<u8", buffer=raw.tobytes(), strides=(1,))
@@ -151,6 +207,7 @@ class BenchmarkIndex:
                   & (start + self.lengths[item] <= offsets[text + 1] + self.edits[item]))
         padded = np.concatenate([raw, np.zeros(self.width, np.uint8)])
         found: dict[tuple[int, int], int] = {}
+        tried: dict[tuple[int, int], list[int]] = {}
         windows = windows[inside]
         for part in range(0, len(windows), 4_096):
             text, item, start = windows[part:part + 4_096].T
@@ -158,12 +215,18 @@ class BenchmarkIndex:
             bytes_here = padded[begin[:, None] + np.arange(self.width)]
             bytes_here[np.arange(self.width) >= np.minimum(self.lengths[item], offsets[text + 1] - begin)[:, None]] = 0
             alike = (self.hashed(bytes_here, item) == self.keys[item, :self.repeats]).any(axis=1)
-            for t, i, s in zip(text[alike].tolist(), item[alike].tolist(), start[alike].tolist()):
-                if found.get((t, i)) == 0:
+            for t, i, s in zip(text[alike].tolist(), item[alike].tolist(), (start[alike] - self.begins[item[alike]]).tolist()):
+                i = int(self.item_of[i])
+                k, item_text = self.whole_edits[i], self.whole[i]
+                # The stretches of a passage lie within its edits of one another.
+                if found.get((t, i)) == 0 or any(abs(s - other) <= k for other in tried.get((t, i), ())):
                     continue
-                k, length = int(self.edits[i]), int(self.lengths[i])
-                window = raw[max(s - k, offsets[t]):min(s + length + k, offsets[t + 1])].tobytes()
-                distance = 0 if self.items[i] in window else edit_distance_within(self.items[i], window, k)
+                slack = k
+                if len(item_text) > STRETCH_BYTES:
+                    tried.setdefault((t, i), []).append(s)
+                    slack = 2 * k
+                window = raw[max(s - slack, offsets[t]):max(min(s + len(item_text) + slack, offsets[t + 1]), offsets[t])].tobytes()
+                distance = 0 if item_text in window else edit_distance_within(item_text, window, k)
                 if distance is not None:
                     found[t, i] = min(distance, found.get((t, i), distance))
         for (t, i), distance in found.items():
@@ -177,8 +240,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, most_edits: f
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. A passage
     counts if at most ``most_edits`` of the item's bytes were edited, case and
     runs of white space aside. Edited passages are found with a chance of at
-    least ``recall``, exact ones always. Null texts and items of fewer than 8
-    bytes match nothing. Items are compared in groups of bounded size, each in
+    least ``recall``, exact ones always. Items that allow no edit must stand in the
+    text as whole words. Null and empty texts and items match nothing. Items are compared in groups of bounded size, each in
     one pass over the documents.
     """
     found = None
@@ -198,8 +261,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, most_edits: f
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, most_edits: float = 0.1,
                       recall: float = 0.99) -> DataFrame:
-    """``documents``, all columns, without the rows that hold a passage as in ``benchmark_passages``."""
-    for index in _indexes(benchmark, most_edits, recall):
+    """``documents``, all columns, without the rows that hold a passage as in ``benchmark_passages``.
+
+    Documents with a null or empty text stay. Items of fewer than 8 bytes, which
+    common words may equal by chance, remove nothing.
+    """
+    for index in _indexes(benchmark.where(F.octet_length(F.trim("text")) >= SEED_BYTES), most_edits, recall):
         def keep(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, "text"):
                 clean = np.ones(batch.num_rows, dtype=bool)

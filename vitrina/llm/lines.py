@@ -144,9 +144,18 @@ def keep_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return packed.join(bitmaps.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_apply, schema)
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``documents`` without the lines that an earlier document holds; n_chars, if there, is counted anew."""
-    kept = keep_lines(documents, line_bitmaps(documents, min_chars))
+_SIZE = "_bytes_before"
+
+
+def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, least_left: float = 0.0) -> DataFrame:
+    """``documents`` without the lines that an earlier document holds; n_chars, if there, is counted anew.
+
+    A document that loses lines and keeps less than the share ``least_left`` of its
+    bytes goes altogether, as a copy of which only scraps would stay.
+    """
+    kept = keep_lines(documents.withColumn(_SIZE, F.octet_length("text")), line_bitmaps(documents, min_chars))
+    if least_left:
+        kept = kept.where((F.col("n_dropped") == 0) | (F.octet_length("text") >= F.col(f"others.{_SIZE}") * least_left))
     column = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*(column.get(c, F.col(f"others.`{c}`")).alias(c) for c in documents.columns))
 
