@@ -19,8 +19,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each longer line in the first document that holds it. Every document stays."""
-    return lines.drop_repeated_lines(docs)
+    """Keep each longer line in the first document that holds it.
+
+    A document of which four fifths stand in earlier ones goes: without those lines
+    the next stage could no longer tell that it is a near copy. Null and empty texts stay.
+    """
+    return lines.drop_repeated_lines(docs, least_left=0.2)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
