@@ -75,10 +75,13 @@ def test_packed_ids_come_back():
         ids = rng.integers(0, limit, 5_001, dtype=np.uint64)
         ids[rng.integers(0, len(ids), 50)] = 3
         for part in (ids[:0], ids[:1], ids[:7], ids):
-            assert (token_files.unpack(token_files.pack(part), len(part)) == part).all()
+            words, ends = token_files.pack(part, 1_000)
+            blocks = np.split(words, ends)[:-1]
+            sizes = [min(1_000, len(part) - at) for at in range(0, len(part), 1_000)]
+            assert np.concatenate([part[:0], *map(token_files.unpack, blocks, sizes)]).tolist() == part.tolist()
     extreme = np.array([2**64 - 1, 15 << 60, 15 << 60, 0, 2**30 - 1, 2**30, 15 << 60], dtype=np.uint64)
-    assert (token_files.unpack(token_files.pack(extreme), 7) == extreme).all()
-    assert len(token_files.pack(np.full(40_000, 17_000, dtype=np.uint64))) == 10_000
+    assert (token_files.unpack(token_files.pack(extreme)[0], 7) == extreme).all()
+    assert len(token_files.pack(np.full(40_000, 17_000, dtype=np.uint64), 40_000)[0]) == 10_000
 
 
 @pytest.fixture(scope="module")

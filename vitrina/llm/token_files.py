@@ -31,7 +31,7 @@ from vitrina.llm.words import mix, span_hashes, text_bytes, text_slices
 from vitrina.session import new_run_dir
 
 MAGIC = b"IDWORDS1"
-BLOCK_IDS = 1 << 16
+BLOCK_IDS = 1 << 14
 # Ids a word by selector, from 1; each gets 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2])
 ESCAPE = 15  # the id is the whole next word
@@ -49,35 +49,40 @@ _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_token
                         ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int64()))])
 
 
-def pack(ids: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit ids as packed words."""
-    n = len(ids)
+def pack(ids: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit ids as packed words, and the end of each ``block`` of ids in words."""
+    n, block = len(ids), block or BLOCK_IDS
     padded = np.append(ids.astype(np.uint64), np.zeros(COUNTS[0], dtype=np.uint64))
-    selector = np.full(n, ESCAPE)
-    for number, count in reversed(list(enumerate(COUNTS, 1))):
-        too_wide = np.append(0, np.cumsum(padded >> np.uint64(60 // count) != 0))
+    selector = np.full(n, ESCAPE, dtype=np.int8)
+    too_wide = np.zeros(len(padded) + 1, dtype=np.int32)
+    for number, count in reversed(list(enumerate(COUNTS.tolist(), 1))):
+        np.cumsum(padded >= np.uint64(1 << 60 // count), out=too_wide[1:])
         selector[too_wide[count:count + n] == too_wide[:n]] = number
-    steps = np.where(selector == ESCAPE, 1, COUNTS[np.minimum(selector, len(COUNTS)) - 1]).tolist()
-    firsts, at = [], 0
-    while at < n:
+    steps = np.append(COUNTS, np.ones(ESCAPE - len(COUNTS), dtype=np.int64))[selector - 1]
+    # One word of every block at a time; its last one may run over, which unpacking cuts off.
+    at = np.arange(0, n, block)
+    stop, firsts = np.minimum(at + block, n), [at]
+    while len(at):
+        at = at + steps[at]
+        going = at < stop
+        at, stop = at[going], stop[going]
         firsts.append(at)
-        at += steps[at]
-    firsts = np.array(firsts, dtype=np.int64)
+    firsts = np.sort(np.concatenate(firsts))
     selector = selector[firsts]
     escaped = selector == ESCAPE
     place = np.arange(len(firsts)) + np.cumsum(escaped) - escaped
     words = np.zeros(len(firsts) + int(escaped.sum()), dtype=np.uint64)
     words[place] = selector.astype(np.uint64) << np.uint64(60)
     words[place[escaped] + 1] = padded[firsts[escaped]]
-    for number, count in enumerate(COUNTS, 1):
-        here = selector == number
-        each = padded[firsts[here][:, None] + np.arange(count)] << (np.arange(count) * (60 // count)).astype(np.uint64)
-        words[place[here]] |= np.bitwise_or.reduce(each, axis=1)
-    return words
+    for number, count in enumerate(COUNTS.tolist(), 1):
+        here = np.flatnonzero(selector == number)
+        for i in range(count if len(here) else 0):
+            words[place[here]] |= padded[firsts[here] + i] << np.uint64(i * (60 // count))
+    return words, np.append(place, len(words))[np.searchsorted(firsts, np.minimum(np.arange(0, n, block) + block, n))]
 
 
 def unpack(words: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` ids that ``pack`` was given."""
+    """The ``n`` ids of a packed block."""
     selector = (words >> np.uint64(60)).astype(np.int64)
     last = -2
     for at in np.flatnonzero(selector == ESCAPE).tolist():
@@ -111,7 +116,7 @@ class TextEncoder:
     texts to come.
     """
 
-    def __init__(self, tokenizer: str, end_id: int, max_parts: int = 2_000_000) -> None:
+    def __init__(self, tokenizer: str, end_id: int, max_parts: int = 1_000_000) -> None:
         self.tokenizer, self.end_id, self.max_parts = Tokenizer.from_str(tokenizer), end_id, max_parts
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -191,24 +196,23 @@ class _File:
         self.waiting.append(ids)
         self.n_waiting += len(ids)
         self.n_ids += len(ids)
-        if self.n_waiting >= BLOCK_IDS:
-            self._write_blocks(BLOCK_IDS)
+        if self.n_waiting >= 64 * BLOCK_IDS:
+            self._write_blocks(self.n_waiting // BLOCK_IDS * BLOCK_IDS)
 
-    def _write_blocks(self, least: int) -> None:
+    def _write_blocks(self, number: int) -> None:
+        """Write the first ``number`` ids that wait; only the last block of a file may be a part of one."""
         ids = np.concatenate([*self.waiting, np.zeros(0, dtype=np.uint64)])
-        while len(ids) >= least and len(ids):
-            words = pack(ids[:BLOCK_IDS])
-            self.out.write(words.astype("<u8").tobytes())
-            self.ends.append(self.ends[-1] + len(words))
-            ids = ids[BLOCK_IDS:]
-        self.waiting, self.n_waiting = [ids], len(ids)
+        words, ends = pack(ids[:number])
+        self.out.write(words.astype("<u8").tobytes())
+        self.ends += (self.ends[-1] + ends).tolist()
+        self.waiting, self.n_waiting = [ids[number:]], len(ids) - number
 
     @property
     def bytes(self) -> int:
         return 8 * self.ends[-1]
 
     def close(self) -> pa.RecordBatch:
-        self._write_blocks(1)
+        self._write_blocks(self.n_waiting)
         for numbers, kind in ((self.doc_ids, "<i8"), (self.lengths, "<i8"), (self.checksums, "<u4"), (self.ends[1:], "<i8"),
                               ([len(self.doc_ids), len(self.ends) - 1, self.n_ids], "<i8")):
             self.out.write(np.array(numbers, dtype=kind).tobytes())
@@ -248,7 +252,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         encoder = TextEncoder(tokenizer, end_id)
         store, path = fs.FileSystem.from_uri(folder)
         out = None
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text"):
             ids, cuts = encoder.encode(batch.column("text"))
             for i, (part, doc_id) in enumerate(zip(batch.column("part").to_pylist(), batch.column("doc_id").to_pylist())):
                 if out and (part != out.part or out.bytes >= max_file_bytes):
@@ -315,7 +319,7 @@ def read_token_files(manifest: DataFrame, folder: str, with_ids: bool = True) ->
                 file = TokenFile(store, f"{path}/{name}")
                 at = 0
                 while at < file.documents:
-                    to = int(np.searchsorted(file.starts, file.starts[at] + 4 * BLOCK_IDS, side="right")) - 1
+                    to = int(np.searchsorted(file.starts, file.starts[at] + 16 * BLOCK_IDS, side="right")) - 1
                     to = min(max(to, at + 1), file.documents)
                     ids = file.read(int(file.starts[at]), int(file.starts[to]))
                     cuts = file.starts[at:to + 1] - file.starts[at]
