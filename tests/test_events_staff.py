@@ -17,6 +17,7 @@ CASES = [
     (staff.run_staff_by_org_unit, staff.STAFF_BY_ORG_UNIT_SQL),
     (maintenance.run_register_maintenance, maintenance.REGISTER_MAINTENANCE_SQL),
     (maintenance.run_overdue_maintenance, maintenance.OVERDUE_MAINTENANCE_SQL),
+    (maintenance.run_maintenance_compliance, maintenance.MAINTENANCE_COMPLIANCE_SQL),
 ]
 
 

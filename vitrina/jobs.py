@@ -41,7 +41,7 @@ _MODULES = {
     intake: ["register_org_units", "register_site_units", "append_stints", "onboard_employees",
              "register_collections"],
     placements: ["register_movements"],
-    maintenance: ["register_maintenance", "overdue_maintenance"],
+    maintenance: ["register_maintenance", "overdue_maintenance", "maintenance_compliance"],
     history: ["close_previous_periods", "renumber_positions", "consecutive_position_runs"],
     ingest: ["load_museum_tables"],
     ticket_store: ["merge_ticket_log"],

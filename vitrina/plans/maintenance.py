@@ -1,8 +1,8 @@
-"""Maintenance of artworks: admitting records of work done, and plans past due."""
+"""Maintenance of artworks: admitting records of work done, plans past due, and how well plans are kept."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.checks import first_reason
@@ -122,3 +122,58 @@ d AS (SELECT p.id_obra, p.id_historico_obra_movimiento, p.id_mantenimiento_obra,
 SELECT *, CAST(DATE '2025-12-31' - proxima_fecha AS INTEGER) AS dias_retraso FROM d
 WHERE proxima_fecha < DATE '2025-12-31'
 """
+
+
+def maintenance_compliance(mantenimiento: DataFrame, hom: DataFrame, until: str = "2025-12-31") -> DataFrame:
+    """Per museum and year, how much planned maintenance was done on time, late or never.
+
+    A plan runs during its movement, at most to ``until``. Work falls due
+    ``frecuencia`` days after the plan's first day and after each day of work; the
+    next day of work then tells whether it came in time. What is still undone when
+    the plan ends, on its due date or before, counts nowhere.
+    """
+    last = F.lit(until).cast("date")
+    runs = (distinct_movements(hom, "fecha_inicio", "fecha_fin", "id_museo_sala")
+            .select(*MOVEMENT_KEY, "id_museo_sala", F.col("fecha_inicio").alias("_from"), F.least("fecha_fin", last).alias("_to")))
+    plans = (mantenimiento.where("clase = 'plan'").groupBy(*PLAN)
+             .agg(F.min_by("frecuencia", "id_registro_mant").alias("_every")).where("_every >= 1").join(runs, MOVEMENT_KEY))
+    work = mantenimiento.where("clase = 'realizado'").select(*PLAN, F.col("fecha_inicio").alias("_day"))
+    days = (plans.join(work, PLAN).where(F.col("_day").between(F.col("_from"), F.col("_to")))
+            .unionByName(plans.withColumn("_day", F.col("_from"))).dropDuplicates([*PLAN, "_day"]))
+    due, done = F.col("_due"), F.col("_next")
+    counts = {"n_a_tiempo": done <= due, "n_tarde": done > due, "n_sin_hacer": done.isNull() & (F.col("_to") > due)}
+    return (days.withColumn("_next", F.lead("_day").over(Window.partitionBy(*PLAN).orderBy("_day")))
+            .withColumn("_due", F.date_add("_day", F.col("_every").cast("int"))).where(due <= last)
+            .groupBy("id_museo_sala", F.year("_due").alias("ano"))
+            .agg(*[F.count_if(F.coalesce(which, F.lit(False))).alias(name) for name, which in counts.items()])
+            .where(" + ".join(counts) + " > 0"))
+
+
+def run_maintenance_compliance(spark: SparkSession, base_dir: str, until: str = "2025-12-31") -> DataFrame:
+    return maintenance_compliance(read_table(spark, base_dir, "mantenimiento"),
+                                  read_table(spark, base_dir, "historico_obra_movimiento"), until)
+
+
+MAINTENANCE_COMPLIANCE_SQL = """
+WITH m AS (SELECT DISTINCT id_obra, id_historico_obra_movimiento, id_museo_sala, fecha_inicio AS desde,
+                  least(coalesce(fecha_fin, DATE '2025-12-31'), DATE '2025-12-31') AS fin
+           FROM historico_obra_movimiento),
+p AS (SELECT DISTINCT ON (id_obra, id_historico_obra_movimiento, id_mantenimiento_obra)
+             id_obra, id_historico_obra_movimiento, id_mantenimiento_obra, CAST(frecuencia AS INTEGER) AS cada
+      FROM mantenimiento WHERE clase = 'plan'
+      ORDER BY id_obra, id_historico_obra_movimiento, id_mantenimiento_obra, id_registro_mant),
+q AS (SELECT * FROM p JOIN m USING (id_obra, id_historico_obra_movimiento) WHERE cada >= 1),
+r AS (SELECT q.*, w.fecha_inicio AS dia FROM q JOIN mantenimiento w
+        USING (id_obra, id_historico_obra_movimiento, id_mantenimiento_obra)
+      WHERE w.clase = 'realizado' AND w.fecha_inicio >= desde AND w.fecha_inicio <= fin),
+b AS (SELECT * FROM r UNION SELECT *, desde FROM q),
+d AS (SELECT b.id_museo_sala, b.dia + b.cada AS vence, b.fin,
+             (SELECT min(r.dia) FROM r WHERE r.id_obra = b.id_obra AND r.dia > b.dia
+                AND r.id_historico_obra_movimiento = b.id_historico_obra_movimiento
+                AND r.id_mantenimiento_obra = b.id_mantenimiento_obra) AS hecho
+      FROM b)
+SELECT id_museo_sala, CAST(year(vence) AS INTEGER) AS ano,
+       count(*) FILTER (hecho <= vence) AS n_a_tiempo, count(*) FILTER (hecho > vence) AS n_tarde,
+       count(*) FILTER (hecho IS NULL AND fin > vence) AS n_sin_hacer
+FROM d WHERE vence <= DATE '2025-12-31' GROUP BY ALL HAVING n_a_tiempo + n_tarde + n_sin_hacer > 0
+"""
