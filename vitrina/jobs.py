@@ -36,7 +36,7 @@ _MODULES = {
     tickets: ["issue_tickets", "ticket_rejections_summary", "ticket_price_audit",
               "price_coverage_gaps", "weekly_opening_hours", "museum_closure_days"],
     events: ["register_events", "event_overlap_pairs", "event_overlap_counts",
-             "event_attendance_monthly", "events_during_closures"],
+             "event_attendance_monthly", "events_during_closures", "reschedule_events"],
     staff: ["staff_turnover_band", "staff_by_org_unit"],
     intake: ["register_org_units", "register_site_units", "append_stints", "onboard_employees",
              "register_collections"],
@@ -57,5 +57,5 @@ WRITING_JOBS = frozenset({
     "load_museum_tables", "merge_ticket_log", "issue_tickets_stream", "late_ticket_detection",
     "live_daily_revenue_stream", "register_events_stream", "register_org_units", "register_site_units",
     "append_stints", "onboard_employees", "register_collections", "register_maintenance",
-    "register_movements",
+    "register_movements", "reschedule_events",
 })

@@ -10,18 +10,24 @@ earlier, then ``too_long`` (name over 150 code points), then ``orphan``
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right, insort
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.dates import month_start
 from vitrina.operators.admission import admit_intervals
+from vitrina.operators.tables import replace_changed_partitions
 from vitrina.operators.temporal import overlapping_pairs
 from vitrina.plans.common import distinct_events
 from vitrina.session import new_run_dir
 from vitrina.sources.tables import read_or_empty, read_table
 
 NAME_WIDTH = 150
+FOREVER = 10 ** 8  # a day that never comes
+EVENT_STORE = ("id_evento long, id_museo long, fecha_inicio_evento date, fecha_fin_evento date, nombre_evento string, "
+               "institucion_educativa string, cantidad_asistentes long, lugar_exposicion string, costo_persona decimal(18,2)")
 DECISION_COLUMNS = ["id_evento", "id_museo", "fecha_inicio_evento", "fecha_fin_evento", "reason"]
 
 
@@ -75,6 +81,87 @@ def run_register_events(spark: SparkSession, base_dir: str, out_dir: str | None
                            store_path=f"{out}/evento", rejects_path=f"{out}/rechazos")
 
 
+def _next_free_dates(events: pa.Table, closures: pa.Table) -> pa.Table:
+    """The events of one museum with ``_s`` and ``_e`` moved out of its closures.
+
+    The events are disjoint, so the calendar bounds their number."""
+    closed: list[list[int]] = []  # merged, in order
+    for s, e in sorted(zip(closures["_s"].to_pylist(), closures["_e"].to_pylist())):
+        if closed and s <= closed[-1][1] + 1:
+            closed[-1][1] = max(closed[-1][1], e)
+        else:
+            closed.append([s, e])
+    events = events.sort_by("id_evento")
+    dates = list(zip(events["_s"].to_pylist(), events["_e"].to_pylist()))
+    taken = sorted(map(list, dates))
+
+    def in_the_way(spans: list[list[int]], s: int, e: int) -> int | None:
+        """The end of the last span that shares a day with s to e."""
+        at = bisect_right(spans, e, key=lambda x: x[0])
+        return spans[at - 1][1] if at and spans[at - 1][1] >= s else None
+
+    reasons = []
+    for i, (start, end) in enumerate(dates):
+        reasons.append(None)
+        if in_the_way(closed, start, end) is None:
+            continue
+        taken.remove([start, end])
+        s = start + 1
+        while s < FOREVER:
+            blocked = [x for x in (in_the_way(closed, s, s + end - start), in_the_way(taken, s, s + end - start)) if x is not None]
+            if not blocked:
+                break
+            s = max(blocked) + 1
+        if s < FOREVER:
+            dates[i] = s, s + end - start
+        else:
+            reasons[i] = "no_free_dates"
+        insort(taken, list(dates[i]))
+    return pa.table({"id_evento": events["id_evento"], "_new": pa.array([s for s, _ in dates], pa.int32()),
+                     "reason": pa.array(reasons, pa.string())})
+
+
+def rescheduled(events: DataFrame, closures: DataFrame) -> DataFrame:
+    """Admitted ``events`` with ``dias_aplazado`` and ``reason``, moved out of their museums' closures.
+
+    By ``id_evento``, an event that shares a day with a closure moves to the next
+    start at which it meets neither a closure nor another event, keeping its
+    length; without one (``no_free_dates``) it stays. Closures without an end never end.
+    """
+    shut = closures.select("id_museo", F.unix_date("fecha_ini").alias("_s"),
+                           F.coalesce(F.unix_date("fecha_fin"), F.lit(FOREVER)).alias("_e")).where("_s <= _e").distinct()
+    days = events.select("id_museo", "id_evento", F.unix_date("fecha_inicio_evento").alias("_s"),
+                         F.unix_date("fecha_fin_evento").alias("_e"))
+    moved = (days.groupBy("id_museo").cogroup(shut.groupBy("id_museo"))
+             .applyInArrow(_next_free_dates, "id_evento long, _new int, reason string"))
+    later = F.col("_new") - F.unix_date("fecha_inicio_evento")
+    return (events.join(moved, "id_evento").withColumn("dias_aplazado", later)
+            .withColumns({c: F.date_add(c, F.col("dias_aplazado")) for c in ("fecha_inicio_evento", "fecha_fin_evento")})
+            .select(*events.columns, "dias_aplazado", "reason"))
+
+
+def reschedule_stored_events(spark: SparkSession, store_path: str, closures: DataFrame) -> DataFrame:
+    """Move the events stored at ``store_path``, partitioned by ``id_museo``, out of closures.
+
+    Only museums with a moved event are written again. Returns every event as it is
+    now, as ``rescheduled`` does.
+    """
+    stored = spark.read.schema(EVENT_STORE).parquet(store_path)
+    moved = rescheduled(stored, closures).checkpoint()
+    replace_changed_partitions(moved.select(stored.columns), stored, store_path, "id_museo")
+    return moved
+
+
+def run_reschedule_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit the event requests into a store, then move those that meet a closure."""
+    store = f"{out_dir or new_run_dir(spark, 'reschedule_events')}/evento"
+    decided = event_decisions(read_table(spark, base_dir, "evento").dropDuplicates(["id_evento"]), read_table(spark, base_dir, "museo"))
+    names = [c.split()[0] for c in EVENT_STORE.split(", ")]
+    decided.where("reason IS NULL").select(names).write.partitionBy("id_museo").parquet(store)
+    return reschedule_stored_events(spark, store, read_table(spark, base_dir, "hist_cierre")).select(
+        "id_evento", "id_museo", "fecha_inicio_evento", "fecha_fin_evento", "dias_aplazado", "reason")
+
+
 # Sequential by nature: a recursive walk over the requests in registration
 # order, carrying the admitted intervals of each museum.
 REGISTER_EVENTS_SQL = """
