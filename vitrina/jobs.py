@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.plans import (audits, catalogue, events, history, ingest, intake, maintenance, movements, placements,
+from vitrina.plans import (audits, catalogue, events, forecast, history, ingest, intake, maintenance, movements, placements,
                            revenue, rules, staff, ticket_store, tickets)
 from vitrina.streaming import events as event_streams
 from vitrina.streaming import tickets as ticket_streams
@@ -38,6 +38,7 @@ _MODULES = {
     events: ["register_events", "event_overlap_pairs", "event_overlap_counts",
              "event_attendance_monthly", "events_during_closures", "reschedule_events"],
     staff: ["staff_turnover_band", "staff_by_org_unit"],
+    forecast: ["visits_forecast"],
     intake: ["register_org_units", "register_site_units", "append_stints", "onboard_employees",
              "register_collections"],
     placements: ["register_movements"],
