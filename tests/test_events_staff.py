@@ -13,6 +13,7 @@ CASES = [
     (catalogue.run_artist_age_at_death, catalogue.ARTIST_AGE_AT_DEATH_SQL),
     (events.run_events_during_closures, events.EVENTS_DURING_CLOSURES_SQL),
     (events.run_event_overlap_counts, events.EVENT_OVERLAP_COUNTS_SQL),
+    (events.run_newest_artwork_at_events, events.NEWEST_ARTWORK_AT_EVENTS_SQL),
     (catalogue.run_collection_itinerary, catalogue.COLLECTION_ITINERARY_SQL),
     (staff.run_staff_by_org_unit, staff.STAFF_BY_ORG_UNIT_SQL),
     (maintenance.run_register_maintenance, maintenance.REGISTER_MAINTENANCE_SQL),

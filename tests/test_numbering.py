@@ -44,3 +44,25 @@ def test_running_max_before_within_groups(spark):
             spark.conf.set(k, v)
     seeded = running_max_before(df.where("g = 2"), "k", "v", "m", initial=5000, partitions=3)
     assert {r.m for r in seeded.collect()} == {5000}
+
+
+def test_latest_version_of_long_histories(spark):
+    from vitrina.operators.ordered import with_latest_version
+
+    # Key 1 has thousands of versions, key 2 a few, key 3 none; starts and moments repeat.
+    versions = [(1 if i % 50 else 2, (i * 7919) % 9000, i) for i in range(6000)] + [(None, 5, 1), (1, None, 2), (2, 70, None)]
+    facts = [(i, (1, 1, 2, 3, None)[i % 5], (i * 311) % 9100 if i % 13 else None, "x") for i in range(300)]
+    v = spark.createDataFrame(versions, "k long, since long, v long")
+    f = spark.createDataFrame(facts, "id long, k long, at long, note string")
+    for strict in (False, True):
+        want = {}
+        for i, k, at, _ in facts:
+            fit = [(s, x is not None, x or 0, x) for kk, s, x in versions
+                   if None not in (k, at, kk, s) and kk == k and (s < at or (s == at and not strict))]
+            want[i] = max(fit)[3] if fit else None
+        for partitions in (1, 16):
+            got = with_latest_version(f, v, ["k"], "at", "since", ["v"], strict, partitions)
+            assert got.columns == ["id", "k", "at", "note", "v"]
+            assert {r.id: r.v for r in got.collect()} == want
+    assert with_latest_version(f, v.where("false"), ["k"], "at", "since", ["v"]).where("v IS NOT NULL").count() == 0
+    assert with_latest_version(f.where("false"), v, ["k"], "at", "since", ["v"]).count() == 0

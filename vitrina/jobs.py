@@ -36,7 +36,8 @@ _MODULES = {
     tickets: ["issue_tickets", "ticket_rejections_summary", "ticket_price_audit",
               "price_coverage_gaps", "weekly_opening_hours", "museum_closure_days"],
     events: ["register_events", "event_overlap_pairs", "event_overlap_counts",
-             "event_attendance_monthly", "events_during_closures", "reschedule_events"],
+             "event_attendance_monthly", "events_during_closures", "reschedule_events",
+             "newest_artwork_at_events"],
     staff: ["staff_turnover_band", "staff_by_org_unit"],
     forecast: ["visits_forecast"],
     intake: ["register_org_units", "register_site_units", "append_stints", "onboard_employees",

@@ -49,3 +49,32 @@ def running_max_before(df: DataFrame, key: str | Sequence[str], value: str, out:
               .rowsBetween(Window.unboundedPreceding, -1))
     return (slices.join(carry, same).withColumn(out, F.greatest(F.max(value).over(inside), F.col("_carry")))
             .select(*df.columns, out))
+
+
+def with_latest_version(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, start: str,
+                        values: Sequence[str], strict: bool = False, partitions: int | None = None) -> DataFrame:
+    """Add to each fact the ``values`` of the version of its ``keys`` that has the
+    latest ``start`` up to ``at`` (before it, if ``strict``).
+
+    Of versions with one start, that with the greatest ``values`` counts. Facts
+    with no such version, or a null in ``keys`` or ``at``, get nulls; versions with
+    a null in ``keys`` or ``start`` count nowhere. ``values`` must have names that
+    ``facts`` lacks. Facts and versions of a key meet as one row per moment, so
+    neither a long history nor many facts at once need one task.
+    """
+    n = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = facts.select(*keys, F.col(at).alias("_at"), F.lit(True).alias("_asked"))
+    begun = versions.select(*keys, F.col(start).alias("_at"), F.struct(*values).alias("_version"))
+    moments = (asked.unionByName(begun, allowMissingColumns=True).dropna(subset=[*keys, "_at"])
+               .groupBy(*keys, "_at").agg(F.max("_asked").alias("_asked"), F.max("_version").alias("_version")))
+    slices = moments.repartitionByRange(n, *keys, "_at").withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    last_start = F.when(F.col("_version").isNotNull(), F.col("_at"))
+    carry = (slices.groupBy(*keys, "_part").agg(F.max_by("_version", last_start).alias("_last"))
+             .select(*keys, "_part", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")))
+    inside = (Window.partitionBy(*keys, "_part").orderBy("_at")
+              .rowsBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow))
+    found = (slices.join(carry, [*keys, "_part"])
+             .withColumn("_version", F.coalesce(F.last("_version", ignorenulls=True).over(inside), "_carry"))
+             .where("_asked").select(*keys, F.col("_at").alias(at), "_version.*"))
+    return facts.join(found, [*keys, at], "left").select(*facts.columns, *values)

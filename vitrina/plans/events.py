@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.dates import month_start
 from vitrina.operators.admission import admit_intervals
+from vitrina.operators.ordered import with_latest_version
 from vitrina.operators.tables import replace_changed_partitions
 from vitrina.operators.temporal import overlapping_pairs
 from vitrina.plans.common import distinct_events
@@ -318,3 +319,30 @@ FROM e a LEFT JOIN e b ON b.id_museo = a.id_museo AND b.id_evento <> a.id_evento
      AND a.s <= a.f AND b.s <= b.f
 GROUP BY ALL
 """
+
+
+def newest_artwork_at_events(evento: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per event, the artwork that came to its museum's rooms last, up to the day
+    the event starts, and the day it came: the one to announce in the programme.
+
+    Of artworks that came on one day, that with the greatest id counts. Both are
+    null where none had come.
+    """
+    events = distinct_events(evento, "id_museo", "fecha_inicio_evento")
+    placed = movements.select(F.col("id_museo_sala").alias("id_museo"), F.col("fecha_inicio").alias("fecha_llegada"), "id_obra")
+    return with_latest_version(events, placed, ["id_museo"], "fecha_inicio_evento", "fecha_llegada",
+                               ["id_obra", "fecha_llegada"])
+
+
+def run_newest_artwork_at_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return newest_artwork_at_events(read_table(spark, base_dir, "evento"),
+                                    read_table(spark, base_dir, "historico_obra_movimiento"))
+
+
+NEWEST_ARTWORK_AT_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT id_evento, id_museo, fecha_inicio_evento FROM evento),
+placed AS (SELECT id_museo_sala, fecha_inicio, max(id_obra) AS id_obra FROM historico_obra_movimiento
+           WHERE id_museo_sala IS NOT NULL AND fecha_inicio IS NOT NULL GROUP BY ALL)
+SELECT e.*, p.id_obra, p.fecha_inicio AS fecha_llegada
+FROM e ASOF LEFT JOIN placed p ON p.id_museo_sala = e.id_museo AND p.fecha_inicio <= e.fecha_inicio_evento
+"""
