@@ -265,3 +265,23 @@ def test_pieces_decode_to_the_text_and_match_counts(documents, texts, empty, mod
     counted = token_counts.count_tokens(documents, Vocabulary(model_file)).collect()
     assert {r.doc_id: r.n_tokens for r in counted} == lengths
     assert unigram.encode_checked(empty, codec).count() == 0
+
+
+def test_segmentation_is_the_best_also_without_spaces(model_file):
+    vocabulary, codec = Vocabulary(model_file), unigram.default_codec(model_file)
+    score = {vocabulary.surface[i].replace("▁", " "): vocabulary.scores[i] for i in vocabulary.usable}
+    rnd = random.Random(7)
+    # Made-up texts: unspaced common and rare characters, encoded data, one repeated letter, words.
+    made = ["".join(rnd.choices("的一是不了人我在有他这中大来上国", k=50_000)), "".join(map(chr, rnd.choices(range(0x4E00, 0x9FFF), k=3000))),
+            "".join(rnd.choices("ABCXYZabcdexyz0189+/", k=3000)), "a" * 300, "".join(rnd.choices("the cat\n  sat é漢", k=3000)), "x"]
+    encoded = codec.encode(pa.array(made))
+    assert codec.decode(encoded).to_pylist() == made
+    for text, pieces in zip(made, encoded.to_pylist()):
+        text, best = " " + text, [0.0]
+        for end in range(1, len(text) + 1):
+            fits = [best[a] + score[text[a:end]] for a in range(max(0, end - vocabulary.longest), end) if text[a:end] in score]
+            best.append(max([*fits, best[-1] + vocabulary.unknown_score] if text[end - 1] not in score else fits))
+        spelled = set(vocabulary.byte_ids.tolist())
+        unknown = sum(c not in score for c in text)
+        got = sum(vocabulary.scores[p] for p in pieces if p not in spelled) + unknown * vocabulary.unknown_score
+        assert got == pytest.approx(best[-1])

@@ -134,6 +134,16 @@ def distinct_pretokens(chars: np.ndarray, offsets: np.ndarray):
     return chars[inside], spans, which, np.searchsorted(start, offsets)
 
 
+def free_boundaries(size: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The boundaries 0 to ``size`` that none of the pieces found from ``begin`` to ``end`` crosses.
+
+    The best segmentation of a text is that of its parts between them, so long
+    texts without spaces can be segmented in many short parts at once.
+    """
+    crossing = np.bincount(begin + 1, minlength=size + 2) - np.bincount(end, minlength=size + 2)
+    return np.flatnonzero(np.cumsum(crossing)[:size + 1] == 0)
+
+
 def ragged(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """n + 1 offsets of runs laid in a row, and for each item the index it comes from."""
     offsets = np.zeros(len(start) + 1, dtype=np.int64)

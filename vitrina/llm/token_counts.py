@@ -3,7 +3,8 @@
 The distinct pre-tokens of a slice of documents go into a trie. Unigram forward
 scores are computed once for each node, so that pre-tokens share the work of
 their common prefixes, and the node where a pre-token ends stores its number of
-tokens. A document's count is the sum over its pre-tokens.
+tokens. A document's count is the sum over its pre-tokens. Pre-tokens are first cut
+wherever no piece joins two characters, so that texts without spaces give short ones.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.llm.pieces import DoubleArray, Vocabulary, code_points, distinct_pretokens, utf8_lengths
+from vitrina.llm.pieces import DoubleArray, Vocabulary, code_points, distinct_pretokens, free_boundaries, utf8_lengths
 from vitrina.llm.tables import read_table, record_batch
 from vitrina.llm.words import mix, span_hashes, text_slices
 
@@ -26,8 +27,16 @@ def pretoken_counts(vocabulary: Vocabulary, reversed_pieces: DoubleArray,
                     chars: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """The number of tokens in the best segmentation of each pre-token."""
     codes = vocabulary.codes[chars].astype(np.int32)
-    begin = np.repeat(spans[:-1], np.diff(spans))
     places = np.arange(len(chars))
+    begin = np.repeat(spans[:-1], np.diff(spans))
+    joins, at, state = [], places, np.zeros(len(chars), dtype=np.int32)
+    for length in range(1, vocabulary.longest + 1):
+        state = reversed_pieces.step(state, codes[at - length + 1])
+        joins.append(np.stack([at - length + 1, at + 1])[:, (state >= 0) & (reversed_pieces.value[state] >= 0)])
+        go_on = (state >= 0) & (at - length >= begin[at])
+        at, state = at[go_on], state[go_on]
+    whole, spans = spans, free_boundaries(len(chars), *np.concatenate(joins, axis=1))
+    begin = np.repeat(spans[:-1], np.diff(spans))
     # A node is a distinct prefix; places with equal prefixes share it.
     prefixes = span_hashes(mix(chars.astype(np.uint64) + np.uint64(1)) | np.uint64(1), begin, places + 1)
     _, first, node = np.unique(prefixes, return_index=True, return_inverse=True)
@@ -61,7 +70,7 @@ def pretoken_counts(vocabulary: Vocabulary, reversed_pieces: DoubleArray,
         better = score > best[here[spelled]]
         best[here[spelled[better]]] = score[better]
         count[here[spelled[better]]] = count[before[better]] + utf8_lengths(chars[at[spelled[better]]])
-    return count[node[spans[1:] - 1]]
+    return np.add.reduceat(count[node[spans[1:] - 1]], np.searchsorted(spans, whole[:-1]))
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

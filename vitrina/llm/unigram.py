@@ -2,7 +2,7 @@
 
 All pieces that begin at each character are found by walking a double-array
 trie from every place at once; a Viterbi pass then takes each distinct
-pre-token's best segmentation. Spaces are written as marks inside the pieces,
+pre-token's best segmentation, part by part where no piece joins the parts. Spaces are written as marks inside the pieces,
 and characters that no piece covers as the pieces of their UTF-8 bytes, so that
 decoding returns the exact text.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.llm.pieces import (MARK, DoubleArray, Vocabulary, code_points, distinct_pretokens, ragged,
+from vitrina.llm.pieces import (MARK, Vocabulary, code_points, distinct_pretokens, free_boundaries, ragged,
                                 utf8_lengths)
 from vitrina.llm.tables import read_table, record_batch
 from vitrina.llm.words import text_slices
@@ -48,7 +48,9 @@ class Codec:
             matches[length, at[state >= 0]] = self.trie.value[state[state >= 0]]
             go_on = (state >= 0) & (at + length + 1 < end[at])
             at, state = at[go_on], state[go_on]
-        # One cell for each character boundary: a pre-token of n characters has n + 1.
+        length, place = np.nonzero(matches >= 0)
+        whole, spans = spans, free_boundaries(len(chars), place, place + length + 1)
+        # One cell for each character boundary: a part of n characters has n + 1.
         by_length = np.argsort(-np.diff(spans), kind="stable")
         lengths = np.diff(spans)[by_length]
         cell = spans[:-1] + np.arange(len(spans) - 1)
@@ -71,7 +73,7 @@ class Codec:
                 better = score > best[to]
                 to = to[better]
                 best[to], piece[to], back[to] = score[better], found[better], length
-        # Walk back from the ends of all pre-tokens together.
+        # Walk back from the ends of all parts together.
         at, steps, which = cell + np.diff(spans), [], np.arange(len(cell))
         while len(which):
             steps.append((which, piece[at]))
@@ -86,7 +88,7 @@ class Codec:
             as_bytes = "".join(map(chr, (-1 - ids[ids < 0]).tolist())).encode("utf-8", "surrogatepass")
             owner, ids = np.repeat(owner, wide), np.repeat(ids, wide)
             ids[ids < 0] = v.byte_ids[np.frombuffer(as_bytes, dtype=np.uint8)]
-        return ids.astype(np.int32), np.searchsorted(owner, np.arange(len(spans)))
+        return ids.astype(np.int32), np.searchsorted(owner, np.searchsorted(spans, whole))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chars, spans, which, first = distinct_pretokens(*code_points(texts))
