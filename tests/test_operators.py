@@ -70,3 +70,20 @@ def test_with_ancestors(spark):
     got = {tuple(r) for r in with_ancestors(nodes, "m", "id", "up").collect()}
     assert got == ({(1, i, j) for i in range(1, 8) for j in range(1, i + 1)}
                    | {(2, a, b) for a in (1, 2) for b in (1, 2)} | {(2, 3, 3), (2, 4, 4)})
+
+
+def test_only_tables_of_few_bytes_are_broadcast(spark):
+    from vitrina.operators.sizing import broadcast_if_small
+
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    lookup = spark.range(50).selectExpr("id AS k", "repeat('x', 10000) AS note", "map('a', id) AS prices")
+
+    def joined(max_bytes):
+        result = facts.join(broadcast_if_small(lookup, max_bytes), "k", "left")
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        return "strategy=broadcast" in plan, sorted((r.k, r.note, r.prices) for r in result.collect() if r.note)
+
+    small, large = joined(1_000_000), joined(100_000)
+    assert (small[0], large[0]) == (True, False)
+    assert small[1] == large[1] and len(small[1]) == 50
+    assert broadcast_if_small(lookup.where("false")).count() == 0
