@@ -34,3 +34,13 @@ def test_a_bucket_gains_few_files(spark, table_dir, tmp_path):
     merge_ticket_batch(spark.read.parquet(f"{table_dir}/ticket.parquet").repartition(16), str(tmp_path / "s"), 5_000)
     for bucket in (tmp_path / "s").glob("bucket=*"):
         assert len(list(bucket.glob("*.parquet"))) <= FILES_PER_BUCKET
+
+
+def test_batches_over_many_buckets_merge_alike(spark, table_dir, tmp_path, monkeypatch):
+    log = read_table(spark, table_dir, "ticket")
+    monkeypatch.setattr(ts, "MAX_PRUNED_BUCKETS", 1)
+    for part in (log.where("id_ticket % 3 = 0"), log, log.where("id_ticket % 2 = 0")):
+        ts.merge_ticket_batch(part, str(tmp_path / "store"), bucket_width=2_000)
+    got = ts.read_store(spark, str(tmp_path / "store"))
+    assert sorted(r.id_ticket for r in got.select("id_ticket").collect()) == sorted(
+        r.id_ticket for r in log.where("id_ticket IS NOT NULL").select("id_ticket").distinct().collect())
