@@ -285,3 +285,20 @@ def test_segmentation_is_the_best_also_without_spaces(model_file):
         unknown = sum(c not in score for c in text)
         got = sum(vocabulary.scores[p] for p in pieces if p not in spelled) + unknown * vocabulary.unknown_score
         assert got == pytest.approx(best[-1])
+
+
+def test_search_skips_blocks_that_cannot_win(monkeypatch):
+    rng = np.random.default_rng(3)
+    # Ten tight groups of vectors, laid out group by group.
+    rows = np.floor(1024 * (np.repeat(np.eye(10), 1024, axis=0) + rng.normal(0, 0.02, (10_240, 10))))
+    ids, starts, scored = np.arange(len(rows)), np.arange(0, len(rows), search.BLOCK_ROWS), []
+    high, low = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
+    products = search.inner_products
+    monkeypatch.setattr(search, "inner_products", lambda part, query: scored.append(len(part)) or products(part, query))
+    for i in range(0, len(rows), 1000):
+        scored.clear()
+        top, found = search.best_in_blocks(ids, rows, i, rows[i], 10, high, low)
+        every = products(rows, rows[i])
+        best = sorted((-s, j) for j, s in enumerate(every.tolist()) if j != i)[:10]
+        assert list(zip((-top).tolist(), found.tolist())) == best
+        assert sum(scored) <= len(rows) / 5
