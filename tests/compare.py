@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import decimal
+import io
 import math
 
 DUCK_TO_SPARK = {
@@ -50,3 +52,11 @@ def assert_same(df, con, sql):
     got = spark_rows(df)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     assert sorted(got) == sorted(expected)
+
+
+def plan_of(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()

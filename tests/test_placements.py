@@ -6,6 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import plan_of
+from vitrina.plans import placements
 from vitrina.plans.placements import extend_movement_history, movement_decisions, run_register_movements
 from vitrina.sources.specs import SPECS
 from vitrina.sources.tables import read_table
@@ -188,3 +190,21 @@ def test_third_movement_enters_list(spark, work, position, expected):
 def test_no_requests(spark):
     df = requests(spark, [{"fecha_inicio": D(2024, 1, 1)}]).limit(0)
     assert outcome(movement_decisions(df, *parents(spark, df))) == {}
+
+
+def test_requests_are_shuffled_once_for_each_kind_of_rule(spark, monkeypatch):
+    """A pass shuffles by id, artwork and room, and only the first one takes all movements."""
+    df = requests(spark, [{"id_obra": w, "id_historico_obra_movimiento": w, "fecha_inicio": D(2024, 1, 1)} for w in range(1, 50)]
+                  + [{"id_obra": 1, "id_historico_obra_movimiento": 60, "fecha_inicio": D(2023, 1, 1)}])
+    passes, decide = [], placements._decide_certain
+
+    def counted(rows):
+        decided = decide(rows)
+        passes.append((rows.count(), plan_of(decided).count("Exchange hashpartitioning") - plan_of(rows).count("Exchange hashpartitioning")))
+        return decided
+
+    monkeypatch.setattr(placements, "_decide_certain", counted)
+    got = outcome(movement_decisions(df, *parents(spark, df)))
+    assert got[1, 60][2] == "start_not_after_latest" and sum(v[2] is None for v in got.values()) == 49
+    assert [rows for rows, _ in passes] == [50, 2]
+    assert passes[0][1] <= 3

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.checks import first_reason
 from vitrina.operators.positions import replay_positions
+from vitrina.operators.sizing import broadcast_if_small
 from vitrina.plans.common import MOVEMENT_KEY, extend_history, write_decisions
-from vitrina.session import new_run_dir
+from vitrina.session import materialise, new_run_dir
 from vitrina.sources.specs import ACQUISITION_TYPES, FEATURED_FLAGS
 from vitrina.sources.tables import read_table
 
@@ -42,9 +43,8 @@ def _decide_certain(rows: DataFrame) -> DataFrame:
     # Stored movements come before all requests.
     same_id = Window.partitionBy(MOVE_ID).orderBy(F.desc("_stored"), "id_obra").rowsBetween(*before)
     same_work = Window.partitionBy("id_obra").orderBy(F.desc("_stored"), MOVE_ID).rowsBetween(*before)
-    featured = F.coalesce(F.col("destacada") == "si", F.lit(False))
-    # Movements that are not featured have no part in a room's order and are spread by artwork.
-    room = Window.partitionBy(*ROOM, F.when(~featured, F.col("id_obra")))
+    featured, is_open = F.col("_featured"), F.col("_open")
+    room = Window.partitionBy(*ROOM, "_apart")
     same_room = room.orderBy(MOVE_ID, "id_obra").rowsBetween(*before)
 
     def not_later(window) -> Column:
@@ -58,7 +58,7 @@ def _decide_certain(rows: DataFrame) -> DataFrame:
     def met_in_store(leaves: str) -> tuple[Column, Column]:
         """The longest stay of a stored featured artwork in the room, and whether
         another artwork than the request's stays until after its turn."""
-        stay = F.when(stored & featured & F.col("fecha_fin").isNull(), F.struct(
+        stay = F.when(stored & featured & is_open, F.struct(
             F.isnull(leaves).alias("stays"), F.col(leaves).alias("until"), F.col("id_obra").alias("id_obra")))
         longest = F.max(stay).over(room)
         # The longest stay of any artwork but that one.
@@ -68,7 +68,7 @@ def _decide_certain(rows: DataFrame) -> DataFrame:
 
     # Of the requests, a room has one featured artwork at most, the last one admitted
     # to it, until that artwork's next movement; stored ones may be several.
-    holds = featured & F.col("fecha_fin").isNull() & ~stored
+    holds = featured & is_open & ~stored
     holder = F.struct(turn.alias("turn"), "id_obra", "_leaves", "_may_leave")
     other = F.col("_holder.id_obra") != F.col("id_obra")
     stays = other & F.coalesce(F.col("_holder._may_leave") > turn, F.lit(True))
@@ -88,6 +88,36 @@ def _decide_certain(rows: DataFrame) -> DataFrame:
             .select(*rows.columns, *[rule for rule in OPEN_RULES if rule not in rows.columns]))
 
 
+def _judge(rows: DataFrame) -> DataFrame:
+    """Decide each of ``OPEN_RULES`` and ``_ok`` for all ``rows``.
+
+    The passes carry only what the rules ask for, and after the first one only the
+    artworks that an open request depends on.
+    """
+    featured = F.coalesce(F.col("destacada") == "si", F.lit(False))
+    # Movements that are not featured have no part in a room's order and are spread by artwork.
+    rows = rows.select(*MOVEMENT_KEY, "fecha_inicio", "id_museo_coleccion", "orden_recomendado", "_ok", "_stored",
+                       featured.alias("_featured"), F.isnull("fecha_fin").alias("_open"),
+                       *[F.when(featured, F.col(c)).alias(c) for c in ROOM], F.when(~featured, F.col("id_obra")).alias("_apart"))
+    undecided = F.greatest(*[F.isnull(rule) for rule in OPEN_RULES])
+    first = materialise(_decide_certain(rows))
+    waiting = first.where(undecided)
+    if waiting.isEmpty():
+        return first
+    # Whoever shares an id or, being featured, a room with an open request, and all movements of these artworks.
+    works = (waiting.select("id_obra")
+             .union(first.join(waiting.select(MOVE_ID).distinct(), MOVE_ID, "left_semi").select("id_obra"))
+             .union(first.where("_featured").join(waiting.where("_featured").select(*ROOM).distinct(), ROOM, "left_semi")
+                    .select("id_obra"))).distinct().withColumn("_near", F.lit(True))
+    near = (first.withColumn("_asks", undecided).join(works, "id_obra", "left")
+            .where(F.col("_near") | F.col("_asks")).drop("_near"))
+    while True:
+        near = materialise(_decide_certain(near))
+        if near.where(undecided & F.col("_asks")).isEmpty():
+            break
+    return first.where(~undecided).unionByName(near.where("_asks").select(first.columns))
+
+
 def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, coleccion: DataFrame,
                        history: DataFrame | None = None) -> DataFrame:
     """Movements with the first rule each breaks as ``reason``, and the end and
@@ -117,38 +147,41 @@ def movement_decisions(requests: DataFrame, obra: DataFrame, sala: DataFrame, co
         (F.col("tipo_obtencion").isNull() | F.col("destacada").isNull() | F.col("valor_obra").isNull(), "null_value"),
         (~F.col("destacada").isin(*FEATURED_FLAGS) | ~F.col("tipo_obtencion").isin(*ACQUISITION_TYPES), "bad_value"),
         (F.col("_work").isNull() | F.col("_room").isNull() | F.col("_collection").isNull(), "orphan"))
-    rows = (requests.dropDuplicates(MOVEMENT_KEY)
+    # Copies and artworks both meet by artwork, so the requests are shuffled once.
+    rows = (requests.repartition("id_obra").dropDuplicates(MOVEMENT_KEY)
             .join(known(obra, ["id_obra"], ["id_obra"], "_work"), "id_obra", "left")
-            .join(room_known, ROOM, "left").join(collection_known, COLLECTION, "left")
+            .join(broadcast_if_small(room_known), ROOM, "left")
+            .join(broadcast_if_small(collection_known), COLLECTION, "left")
             .withColumn("_content", content)
             .withColumn("_ok", F.when(closed_position | bad_dates | F.col("_content").isNotNull(), False))
             .drop("_work", "_room", "_collection").withColumn("_stored", F.lit(False)))
     if history is not None:
         rows = rows.unionByName(history.select(requests.columns).withColumns(
             {"_content": F.lit(None).cast("string"), "_ok": F.lit(True), "_stored": F.lit(True)}))
-    undecided = F.greatest(*[F.isnull(rule) for rule in OPEN_RULES])
-    while True:
-        rows = _decide_certain(rows).checkpoint()
-        if rows.where(undecided).isEmpty():
-            break
-    reason = first_reason((F.col("_reused"), "reused_id_not_later"), (F.col("_busy"), "room_has_featured"),
-                          (closed_position, "position_on_closed"), (bad_dates, "bad_date_order"),
-                          (F.col("_late"), "start_not_after_latest"))
-    stored, admitted = F.col("_stored"), F.col("_ok")
+    rows = materialise(rows)
+    judged = _judge(rows)
+    stored, admitted, is_open = F.col("_stored"), F.col("_ok"), F.col("_open")
     own = F.struct("fecha_inicio", MOVE_ID)
     latest = own == F.max(F.when(stored, own)).over(Window.partitionBy("id_obra"))
-    is_open = F.col("fecha_fin").isNull()
-    rows = rows.withColumns({
-        "_next": _next_admitted(F.struct(MOVE_ID, "fecha_inicio"), admitted), "_latest": latest & stored,
-        "reason": F.when(~stored, F.coalesce(reason, "_content"))})
-    rows = rows.withColumn("_lost", F.when(stored & is_open & ~F.col("_latest"), F.col(f"_next.{MOVE_ID}")))
-    placed = replay_positions(rows.where("_ok").withColumn("_lost_work", F.col("id_obra")), "id_museo_coleccion",
+    judged = judged.withColumns({
+        "_next": _next_admitted(F.struct(MOVE_ID, "fecha_inicio"), admitted), "_latest": latest & stored})
+    judged = judged.withColumn("_lost", F.when(stored & is_open & ~F.col("_latest"), F.col(f"_next.{MOVE_ID}")))
+    placed = replay_positions(judged.where("_ok").withColumn("_lost_work", F.col("id_obra")), "id_museo_coleccion",
                               [MOVE_ID, "id_obra"], "id_obra", "orden_recomendado", "_placed", "_stored",
                               ["_lost", "_lost_work"])
     ends = admitted & (~stored | is_open | F.col("_latest"))
-    return (rows.join(placed, MOVEMENT_KEY, "left")
-            .withColumn("fecha_fin", F.when(ends, F.coalesce("_next.fecha_inicio", "fecha_fin")).otherwise(F.col("fecha_fin")))
-            .withColumn("orden_recomendado", F.when(admitted, F.col("_placed")).otherwise(F.col("orden_recomendado")))
+    # Only what was decided meets the whole rows again.
+    decided = (judged.join(placed, MOVEMENT_KEY, "left")
+               .select(*[F.col(c).alias(f"_{c}") for c in MOVEMENT_KEY], *OPEN_RULES, F.col("_ok").alias("_admitted"),
+                       "_placed", F.when(ends, F.col("_next.fecha_inicio")).alias("_until")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MOVEMENT_KEY]
+    reason = first_reason((F.col("_reused"), "reused_id_not_later"), (F.col("_busy"), "room_has_featured"),
+                          (closed_position, "position_on_closed"), (bad_dates, "bad_date_order"),
+                          (F.col("_late"), "start_not_after_latest"))
+    return (rows.join(decided, same)
+            .withColumn("reason", F.when(~stored, F.coalesce(reason, "_content")))
+            .withColumn("fecha_fin", F.coalesce("_until", "fecha_fin"))
+            .withColumn("orden_recomendado", F.when(F.col("_admitted"), F.col("_placed")).otherwise(F.col("orden_recomendado")))
             .select(*requests.columns, "reason", *(["_stored"] if history is not None else [])))
 
 
