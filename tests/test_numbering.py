@@ -66,3 +66,17 @@ def test_latest_version_of_long_histories(spark):
             assert {r.id: r.v for r in got.collect()} == want
     assert with_latest_version(f, v.where("false"), ["k"], "at", "since", ["v"]).where("v IS NOT NULL").count() == 0
     assert with_latest_version(f.where("false"), v, ["k"], "at", "since", ["v"]).count() == 0
+
+
+def test_running_max_before_shuffles_rows_once(spark, tmp_path):
+    """Also with nulls, ties and one far key, and without a written copy of the rows."""
+    from tests.compare import plan_of
+    from vitrina.operators.ordered import running_max_before
+
+    rows = [(i if i else None, i % 7, (i * 7919) % 1000) for i in range(300)] + [(2**60, 0, 1)]
+    spark.createDataFrame(rows, "k long, tie long, v long").write.parquet(str(tmp_path / "t"))
+    df = spark.read.parquet(str(tmp_path / "t"))
+    got = running_max_before(df, ["k", "tie"], "v", "m", partitions=5)
+    want = df.withColumn("m", F.max("v").over(Window.orderBy("k", "tie").rowsBetween(Window.unboundedPreceding, -1)))
+    assert {r.k: r.m for r in got.collect()} == {r.k: r.m for r in want.collect()}
+    assert "ExistingRDD" not in plan_of(got) and "rangepartitioning" not in plan_of(got)

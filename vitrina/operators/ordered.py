@@ -2,21 +2,24 @@
 
 "The greatest value among all earlier rows" is a window with an order; with
 no partition key Spark runs it in a single task, and with a hot partition
-key one task holds the whole hot group. Here the rows are range-partitioned
-on (groups, order) instead, so a large group is cut into consecutive slices
-over many partitions: each slice has a window of its own, and the
-maximum of the group's earlier slices is carried in from a summary of one
-row per (group, partition).
+key one task holds the whole hot group. Here the rows are cut into slices by
+ranges of the order instead, so a large group is spread over many tasks: each
+slice has a window of its own, and the maximum of the group's earlier slices
+is carried in from a summary of one row per (group, slice).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EPOCH = "1970-01-01 00:00:00"
+# Slices are dealt to tasks by hash; several for each even out what a task gets.
+SLICES_PER_TASK = 4
 
 
 def epoch_micros(ts: str):
@@ -25,19 +28,32 @@ def epoch_micros(ts: str):
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
+def _range_slices(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Add ``_part``: the number of the row's range of ``key``, of about ``n``; nulls come first."""
+    bounds = df.approxQuantile(key, [i / n for i in range(1, n)], 1 / (4 * n))
+    number = F.col(key).cast("double")
+    ranges = Bucketizer(splits=[-math.inf, *sorted({0.0, *bounds}), math.inf], inputCol="_number", outputCol="_range",
+                        handleInvalid="keep")
+    return (ranges.transform(df.withColumn("_number", number))
+            .withColumn("_part", F.when(F.isnull("_number"), -1).otherwise(F.col("_range").cast("int")))
+            .drop("_number", "_range"))
+
+
 def running_max_before(df: DataFrame, key: str | Sequence[str], value: str, out: str,
                        initial: int | None = None, partitions: int | None = None,
                        groups: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the greatest ``value`` (a long) over the rows of the same
     ``groups`` that come before this row in ``key`` order, and ``initial``
     (a value carried from before this data); NULL when there is none. The
-    order given by ``key`` (one or more columns) must be total within a
-    group.
+    order given by ``key`` (one or more columns, the first of them a number)
+    must be total within a group.
+
+    Slices are ranges of the first key with about as many rows each. They follow from
+    the key alone, so the rows are shuffled once and needn't be written down.
     """
     keys = [key] if isinstance(key, str) else list(key)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in [*groups, *keys]]
-    slices = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    slices = _range_slices(df, keys[0], n * SLICES_PER_TASK)
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = (slices.groupBy(*groups, "_part").agg(F.max(value).alias("_most"))
              .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"),
@@ -47,8 +63,8 @@ def running_max_before(df: DataFrame, key: str | Sequence[str], value: str, out:
         same &= F.col(g).eqNullSafe(F.col(f"_g{i}"))
     inside = (Window.partitionBy(*groups, "_part").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (slices.join(carry, same).withColumn(out, F.greatest(F.max(value).over(inside), F.col("_carry")))
-            .select(*df.columns, out))
+    return (slices.withColumn("_inside", F.max(value).over(inside)).join(carry, same)
+            .withColumn(out, F.greatest("_inside", "_carry")).select(*df.columns, out))
 
 
 def with_latest_version(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, start: str,
