@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same, spark_rows
+from tests.compare import assert_same, plan_of, spark_rows
 from vitrina.plans import ticket_store as ts
 from vitrina.sources.tables import read_table
 
@@ -44,3 +44,13 @@ def test_batches_over_many_buckets_merge_alike(spark, table_dir, tmp_path, monke
     got = ts.read_store(spark, str(tmp_path / "store"))
     assert sorted(r.id_ticket for r in got.select("id_ticket").collect()) == sorted(
         r.id_ticket for r in log.where("id_ticket IS NOT NULL").select("id_ticket").distinct().collect())
+
+
+def test_a_merge_shuffles_each_ticket_once(spark, data_root, tmp_path):
+    log = read_table(spark, f"{data_root}/sf0.001", "ticket")
+    ts.merge_ticket_batch(log.where("id_ticket % 2 = 0"), str(tmp_path / "store"), 5_000)
+    rows = log.withColumn("bucket", F.floor(F.col("id_ticket") / 5_000))
+    new = ts.missing_tickets(rows, spark.read.parquet(str(tmp_path / "store")), 5_000)
+    assert plan_of(new).count("Exchange") == 1
+    assert sorted(r.id_ticket for r in new.collect()) == sorted(
+        r.id_ticket for r in log.where("id_ticket % 2 = 1").select("id_ticket").distinct().collect())
