@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_of
 from vitrina.plans import audits as a
 from vitrina.plans import rules as r
 
@@ -24,3 +24,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, table_dir, duck, job, sql):
     assert_same(job(spark, table_dir), duck, sql)
+
+
+def test_long_tables_get_more_tasks_not_larger_ones(spark):
+    rows = [(i % 900, f"m{i % 900}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "id_museo long, nombre string")
+    profile = a.primary_key_profile(df, "museo", rows_per_task=20)
+    assert ", 50), REPARTITION_BY_NUM" in plan_of(profile)
+    assert tuple(profile.first()) == ("museo", 1000, 100, 100, 100)

@@ -7,6 +7,7 @@ aggregate, so the audits cost about one pass over the data.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from vitrina.sources.specs import SPECS, SUPPLIED_TABLES
 from vitrina.sources.tables import read_table
 
 
+# A task that groups whole rows keeps about this many at once.
+ROWS_PER_TASK = 1_000_000
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -121,7 +126,7 @@ def _domains_sql() -> str:
 AUDIT_DOMAINS_SQL = _domains_sql()
 
 
-def primary_key_profile(df: DataFrame, table: str) -> DataFrame:
+def primary_key_profile(df: DataFrame, table: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """(tabla, n_rows, n_keys_repeated, n_surplus, n_exact_copies) for one table.
 
     Rows are counted per distinct row, then per key, within one shuffle on
@@ -130,8 +135,11 @@ def primary_key_profile(df: DataFrame, table: str) -> DataFrame:
     spec = SPECS[table]
     cols = [c for c in df.columns]
     # Partitioning on the key serves both groupings (the key is part of the
-    # row), so the table is shuffled once.
-    per_row = df.repartition(*spec.primary_key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # row), so the table is shuffled once. Long tables get more tasks, not larger ones.
+    tasks = math.ceil(df.count() / rows_per_task)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(max(tasks, usual), *spec.primary_key) if tasks > 1 else df.repartition(*spec.primary_key)
+    per_row = dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*spec.primary_key).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_key.agg(
